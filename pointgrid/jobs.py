@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointgrid.boxes import LARGE_BOX, MID_BOX, REFERENCE_BOXES, SMALL_BOX
 from pointgrid.operators.filters import box_filter, grid_filter
 from pointgrid.operators.layout import (
     index_points,
@@ -28,12 +29,6 @@ from pointgrid.plans.levels import grid_levels, level_rows
 from pointgrid.sources.readers import read_requests, read_trips, read_zones, table_path
 from pointgrid.sources.store import TableStore, input_bytes, input_fingerprint, tables_root
 
-# The reference query boxes: a few blocks, a city area, and a region.
-SMALL_BOX = "POLYGON ((-73.983 40.718,-73.983 40.729,-73.971 40.729,-73.971 40.718,-73.983 40.718))"
-MID_BOX = "POLYGON ((-74.083 40.618,-74.083 40.829,-73.871 40.829,-73.871 40.618,-74.083 40.618))"
-LARGE_BOX = "POLYGON ((-75.083 39.618,-75.083 40.829,-73.871 40.829,-73.871 39.618,-75.083 39.618))"
-REFERENCE_BOXES = {"small": SMALL_BOX, "mid": MID_BOX, "large": LARGE_BOX}
-
 # Rows of the reduced point table.
 DEFAULT_SAMPLE_ROWS = 50_000_000
 # Bumped whenever a stored table's layout or content rules change.

@@ -10,15 +10,21 @@ from pointgrid.operators.cover import cover_cells, with_cover_bounds
 from pointgrid.operators.filters import resolve_geometry
 from pointgrid.operators.joins import box_join, cell_join
 from pointgrid.plans.levels import with_levels
+from pointgrid.functions.wkt import with_envelope
 from pointgrid.plans.zones import with_bbox_bounds
 
 BOX = ["xmin", "ymin", "xmax", "ymax"]
 
 
 def zone_boxes(zone_table_df: DataFrame, level_rows=None) -> DataFrame:
-    """objectid, location_id, the bbox corners (as written, 7 decimals), level and cover."""
-    b = with_bbox_bounds(zone_table_df.select("objectid", "location_id", "bbox"), "bbox")
-    return with_cover_bounds(with_levels(b, level_rows))
+    """objectid, location_id, bbox, its corners (as written, 7 decimals), level and cover.
+
+    The level is the zone's level from its outline's envelope (as ``zone_levels``);
+    the box and its cover use the rectangle text's corners.
+    """
+    raw = with_envelope(zone_table_df.select("objectid", "location_id", "bbox", "the_geom"), "the_geom", "raw_")
+    leveled = with_levels(raw, level_rows, prefix="raw_").drop("raw_xmin", "raw_ymin", "raw_xmax", "raw_ymax", "the_geom")
+    return with_cover_bounds(with_bbox_bounds(leveled, "bbox"))
 
 
 def zone_sweep(trips: DataFrame, zone_table_df: DataFrame) -> DataFrame:
@@ -48,7 +54,8 @@ def zone_sweep_counts(trips: DataFrame, zone_table_df: DataFrame) -> DataFrame:
 
 def zone_cover_cells(zone_table_df: DataFrame, level_rows=None) -> DataFrame:
     """objectid, level, cell: each zone's box covered at the zone's own level."""
-    return cover_cells(zone_boxes(zone_table_df, level_rows).drop("quad", "gx0", "gx1", "gy0", "gy1"), ["objectid"])
+    boxes = zone_boxes(zone_table_df, level_rows).drop("quad", "gx0", "gx1", "gy0", "gy1")
+    return cover_cells(boxes.where(F.col("xmin").isNotNull()), ["objectid"])
 
 
 def zone_grid_sweep(indexed: DataFrame, zone_table_df: DataFrame, level_rows=None) -> DataFrame:
