@@ -421,3 +421,76 @@ def filter_trips_sql(spark: SparkSession, src_dir: str, query_geom: str = MID_BO
     from pointgrid.sql.functions import run_filter_trips
 
     return run_filter_trips(spark, Project(spark, src_dir), query_geom, row_limit)
+
+
+# ---------------------------------------------------------------------------
+# streams
+
+
+def _stream_dirs(p: Project, name: str) -> tuple[str, str]:
+    from pointgrid.sources.store import shared_dir
+
+    base = f"{shared_dir(p.spark)}/pointgrid-streams/{name}-{p.fingerprint(TRIPS)}"
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def _finish(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_box_filter(spark: SparkSession, src_dir: str, geom: str = SMALL_BOX) -> DataFrame:
+    """Stream the trip feed through the box filter; read the appended table."""
+    from pointgrid.streaming import trips as st
+
+    p = Project(spark, src_dir)
+    sink, ckpt = _stream_dirs(p, "box_filter")
+    _finish(st.stream_box_filter(st.trip_stream(spark, p.path(TRIPS)), geom, sink, ckpt))
+    return spark.read.parquet(sink)
+
+
+def stream_index_trips(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Index the streamed trips; read the appended indexed table."""
+    from pointgrid.streaming import trips as st
+
+    p = Project(spark, src_dir)
+    sink, ckpt = _stream_dirs(p, "index_trips")
+    _finish(st.stream_index_trips(st.trip_stream(spark, p.path(TRIPS)), sink, ckpt))
+    return spark.read.parquet(sink)
+
+
+def stream_zone_sweep(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Match streamed trips against all zone rectangles; read the appended pairs."""
+    from pointgrid.streaming import trips as st
+
+    p = Project(spark, src_dir)
+    sink, ckpt = _stream_dirs(p, "zone_sweep")
+    boxes = zones.with_bbox_bounds(p.zone_table().select("objectid", "bbox"), "bbox").drop("bbox")
+    _finish(st.stream_zone_sweep(st.trip_stream(spark, p.path(TRIPS)), boxes, sink, ckpt))
+    return spark.read.parquet(sink)
+
+
+def stream_cell_counts(spark: SparkSession, src_dir: str, level: int = 12) -> DataFrame:
+    """Running per-cell trip counts over the streamed feed; read the current counts."""
+    from pointgrid.streaming import trips as st
+
+    p = Project(spark, src_dir)
+    sink, ckpt = _stream_dirs(p, f"cell_counts_{level}")
+    _finish(st.stream_cell_counts(st.trip_stream(spark, p.path(TRIPS)), level, sink, ckpt))
+    return st.read_cell_counts(spark, sink)
+
+
+def stream_serve_requests(spark: SparkSession, src_dir: str, seed: int = 0) -> DataFrame:
+    """Answer streamed requests against the stored trip and zone tables."""
+    from pointgrid.streaming import trips as st
+
+    p = Project(spark, src_dir)
+    sink, ckpt = _stream_dirs(p, f"serve_requests_{p.fingerprint(REQUESTS)}")
+    pt, it, zt, lv = p.point_table(), p.index_table(), p.zone_table(), p.levels()
+
+    def answer(batch: DataFrame) -> DataFrame:
+        return rq.serve_requests(batch, pt, it, zt, seed, lv)
+
+    _finish(st.stream_serve_requests(st.request_stream(spark, p.path(REQUESTS)), answer, sink, ckpt))
+    return st.read_batches(spark, sink)
