@@ -23,5 +23,5 @@ def great_circle_m(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     dp = p2 - p1
     dl = F.radians(x2) - F.radians(x1)
     h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    h = F.least(F.lit(1.0), F.greatest(F.lit(0.0), h))
+    h = F.when(h > F.lit(1.0), F.lit(1.0)).when(h < F.lit(0.0), F.lit(0.0)).otherwise(h)
     return F.lit(2.0 * EARTH_RADIUS_M) * F.asin(F.sqrt(h))

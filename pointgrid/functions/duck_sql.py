@@ -44,11 +44,11 @@ def rectangle(x0: str, y0: str, x1: str, y1: str) -> str:
 
 
 def great_circle(x1: str, y1: str, x2: str, y2: str) -> str:
-    return (
-        f"({2 * EARTH_RADIUS_M!r} * asin(sqrt(least(1.0, greatest(0.0, "
-        f"pow(sin((radians({y2}) - radians({y1})) / 2), 2) + cos(radians({y1})) * cos(radians({y2})) "
-        f"* pow(sin((radians({x2}) - radians({x1})) / 2), 2))))))"
+    h = (
+        f"(pow(sin((radians({y2}) - radians({y1})) / 2), 2) + cos(radians({y1})) * cos(radians({y2})) "
+        f"* pow(sin((radians({x2}) - radians({x1})) / 2), 2))"
     )
+    return f"({2 * EARTH_RADIUS_M!r} * asin(sqrt(CASE WHEN {h} > 1.0 THEN 1.0 WHEN {h} < 0.0 THEN 0.0 ELSE {h} END)))"
 
 
 def level_case(diag: str, cells: float = 100) -> str:

@@ -32,7 +32,7 @@ from pointgrid.sources.store import TableStore, input_bytes, input_fingerprint,
 # Rows of the reduced point table.
 DEFAULT_SAMPLE_ROWS = 50_000_000
 # Bumped whenever a stored table's layout or content rules change.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 TRIPS, ZONES, REQUESTS = "yellow_trips", "taxi_zones", "geo_requests"
 

@@ -23,7 +23,7 @@ from pointgrid.functions.grid import INDEX_LEVELS, cell_at_level, finest_cell
 # Largest row group written; blocks are the unit that statistics can skip.
 MAX_BLOCK_BYTES = 128 * 1024 * 1024
 # Smallest row group written.
-MIN_BLOCK_BYTES = 64 * 1024
+MIN_BLOCK_BYTES = 16 * 1024
 # A clustered table is cut into at least this many blocks, so skipping has grain.
 MIN_BLOCKS = 256
 # Target size of one output file.

@@ -36,6 +36,12 @@ def _spread_sql(v: str) -> str:
     return v
 
 
+_HAV = (
+    "(pow(sin((radians(y2) - radians(y1)) / 2), 2)"
+    " + cos(radians(y1)) * cos(radians(y2)) * pow(sin((radians(x2) - radians(x1)) / 2), 2))"
+)
+
+
 def geometry_function_sql(level_rows=None) -> list[str]:
     """CREATE statements of the scalar functions, in dependency order."""
     quads = ", ".join(str(q) for q in QUAD_LEVELS)
@@ -54,9 +60,7 @@ RETURN CASE WHEN size(extract_coords(geom)['x']) > 0 THEN map(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION great_circle_distance(x1 DOUBLE, y1 DOUBLE, x2 DOUBLE, y2 DOUBLE)
 RETURNS DOUBLE
 COMMENT 'Great-circle distance in metres on a sphere of radius {EARTH_RADIUS_M}'
-RETURN {2 * EARTH_RADIUS_M!r} * asin(sqrt(least(1.0D, greatest(0.0D,
-  pow(sin((radians(y2) - radians(y1)) / 2), 2)
-  + cos(radians(y1)) * cos(radians(y2)) * pow(sin((radians(x2) - radians(x1)) / 2), 2)))))""",
+RETURN {2 * EARTH_RADIUS_M!r} * asin(sqrt(CASE WHEN {_HAV} > 1.0D THEN 1.0D WHEN {_HAV} < 0.0D THEN 0.0D ELSE {_HAV} END))""",
         f"""CREATE OR REPLACE TEMPORARY FUNCTION best_level(geom STRING)
 RETURNS BIGINT
 COMMENT 'Grid level for a geometry: about a hundred cells along its envelope diagonal'
