@@ -494,3 +494,21 @@ def stream_serve_requests(spark: SparkSession, src_dir: str, seed: int = 0) -> D
 
     _finish(st.stream_serve_requests(st.request_stream(spark, p.path(REQUESTS)), answer, sink, ckpt))
     return st.read_batches(spark, sink)
+
+
+# ---------------------------------------------------------------------------
+# measurements
+
+
+def strategy_benchmark(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Time, rows returned and rows read of both strategies on the reference cases."""
+    from pointgrid.plans.benchmark import strategy_benchmark as run
+
+    return run(Project(spark, src_dir))
+
+
+def tune_level_factor(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Cost of the grid strategy over the logged requests for several level factors."""
+    from pointgrid.plans.benchmark import tune_level_factor as run
+
+    return run(Project(spark, src_dir))
