@@ -1,6 +1,6 @@
-"""The reference query boxes: a few city blocks, a city area, and a region."""
+"""The benchmark query boxes: a few city blocks, a city area, and a region."""
 
 SMALL_BOX = "POLYGON ((-73.983 40.718,-73.983 40.729,-73.971 40.729,-73.971 40.718,-73.983 40.718))"
 MID_BOX = "POLYGON ((-74.083 40.618,-74.083 40.829,-73.871 40.829,-73.871 40.618,-74.083 40.618))"
 LARGE_BOX = "POLYGON ((-75.083 39.618,-75.083 40.829,-73.871 40.829,-73.871 39.618,-75.083 39.618))"
-REFERENCE_BOXES = {"small": SMALL_BOX, "mid": MID_BOX, "large": LARGE_BOX}
+BENCHMARK_BOXES = {"small": SMALL_BOX, "mid": MID_BOX, "large": LARGE_BOX}

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointgrid.boxes import LARGE_BOX, MID_BOX, REFERENCE_BOXES, SMALL_BOX
+from pointgrid.boxes import LARGE_BOX, MID_BOX, BENCHMARK_BOXES, SMALL_BOX
 from pointgrid.operators.filters import box_filter, grid_filter
 from pointgrid.operators.layout import (
     index_points,
@@ -221,12 +221,12 @@ def box_filter_job(spark: SparkSession, src_dir: str, geom: str = MID_BOX) -> Da
 
 
 def box_filter_small(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Strategy 1 with the small reference box."""
+    """Strategy 1 with the small benchmark box."""
     return box_filter_job(spark, src_dir, SMALL_BOX)
 
 
 def box_filter_large(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Strategy 1 with the large reference box."""
+    """Strategy 1 with the large benchmark box."""
     return box_filter_job(spark, src_dir, LARGE_BOX)
 
 
@@ -243,12 +243,12 @@ def grid_filter_job(spark: SparkSession, src_dir: str, geom: str = MID_BOX, exac
 
 
 def grid_filter_small(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Strategy 2 with the small reference box."""
+    """Strategy 2 with the small benchmark box."""
     return grid_filter_job(spark, src_dir, SMALL_BOX)
 
 
 def grid_filter_large(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Strategy 2 with the large reference box."""
+    """Strategy 2 with the large benchmark box."""
     return grid_filter_job(spark, src_dir, LARGE_BOX)
 
 
@@ -501,7 +501,7 @@ def stream_serve_requests(spark: SparkSession, src_dir: str, seed: int = 0) -> D
 
 
 def strategy_benchmark(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Time, rows returned and rows read of both strategies on the reference cases."""
+    """Time, rows returned and rows read of both strategies on the benchmark cases."""
     from pointgrid.plans.benchmark import strategy_benchmark as run
 
     return run(Project(spark, src_dir))

@@ -37,12 +37,12 @@ WHERE {d.valid('t.pickup_longitude', 't.pickup_latitude')}
 """
 
 
-# Strategy 1 with the three reference boxes and POINT(0 0).
+# Strategy 1 with the three benchmark boxes and POINT(0 0).
 BOX_FILTER_MID_SQL = box_filter_sql(_lit(MID_BOX))
 BOX_FILTER_SMALL_SQL = box_filter_sql(_lit(SMALL_BOX))
 BOX_FILTER_LARGE_SQL = box_filter_sql(_lit(LARGE_BOX))
 BOX_FILTER_POINT_SQL = box_filter_sql(_lit("POINT(0 0)"))
-# Strategy 2 with the three reference boxes.
+# Strategy 2 with the three benchmark boxes.
 GRID_FILTER_MID_SQL = grid_filter_sql(_lit(MID_BOX))
 GRID_FILTER_SMALL_SQL = grid_filter_sql(_lit(SMALL_BOX))
 GRID_FILTER_LARGE_SQL = grid_filter_sql(_lit(LARGE_BOX))

@@ -86,5 +86,5 @@ FROM p WHERE gx BETWEEN gx0 AND gx1 AND gy BETWEEN gy0 AND gy1
 """
 
 
-# Bounds of the trip count of the city-sized reference box.
+# Bounds of the trip count of the city-sized benchmark box.
 BOX_COUNT_BOUNDS_MID_SQL = box_count_bounds_sql(MID_BOX)
