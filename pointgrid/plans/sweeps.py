@@ -21,9 +21,14 @@ def zone_boxes(zone_table_df: DataFrame, level_rows=None) -> DataFrame:
 
     The level is the zone's level from its outline's envelope (as ``zone_levels``);
     the box and its cover use the rectangle text's corners.
+
+    The outline envelopes are checkpointed (one row per zone, four doubles): the
+    later filters on cover and tile bounds would otherwise be pushed below the
+    projections and re-run the pattern over every outline text once per reference.
     """
     raw = with_envelope(zone_table_df.select("objectid", "location_id", "bbox", "the_geom"), "the_geom", "raw_")
-    leveled = with_levels(raw, level_rows, prefix="raw_").drop("raw_xmin", "raw_ymin", "raw_xmax", "raw_ymax", "the_geom")
+    raw = raw.drop("the_geom").checkpoint(eager=True)
+    leveled = with_levels(raw, level_rows, prefix="raw_").drop("raw_xmin", "raw_ymin", "raw_xmax", "raw_ymax")
     return with_cover_bounds(with_bbox_bounds(leveled, "bbox"))
 
 
