@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_within_groups(df: DataFrame, group: list[str], cap: str, order: list[str]) -> DataFrame:
+def rank_within_groups(
+    df: DataFrame, group: list[str], cap: str, order: list[str], max_cap: int | None = None
+) -> DataFrame:
     """Rows of each group with a rank 0, 1, ... below the group's ``cap`` column.
 
     Exactly ``min(cap, group size)`` rows per group survive. A group may be very
@@ -19,13 +21,17 @@ def rank_within_groups(df: DataFrame, group: list[str], cap: str, order: list[st
        passes see the same rows;
     3. per-part counts (one row per group and partition) give each part its
        offset, and rank = offset + rank within the part.
+
+    ``max_cap``, when given, is a literal bound of every cap; Spark then limits
+    each group within each input partition before the window's shuffle, so at
+    most ``max_cap`` rows per group and partition are moved.
     """
     pid = "__part"
     w = Window.partitionBy(*group, pid).orderBy(*order)
     local = (
         df.withColumn(pid, F.spark_partition_id())
         .withColumn("__rn", F.row_number().over(w))
-        .where(F.col("__rn") <= F.col(cap))
+        .where((F.col("__rn") <= F.col(cap)) if max_cap is None else (F.col("__rn") <= F.lit(int(max_cap))) & (F.col("__rn") <= F.col(cap)))
         .checkpoint(eager=True)
     )
     counts = local.groupBy(*group, pid).agg(F.count(F.lit(1)).alias("__n"))
