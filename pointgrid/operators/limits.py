@@ -43,3 +43,31 @@ def rank_within_groups(
         .where(F.col("rank") < F.col(cap))
         .drop(pid, "__rn", "__off")
     )
+
+
+def number_rows(df: DataFrame, order: list[str], name: str = "row_no") -> DataFrame:
+    """All columns plus ``name`` = 1, 2, ... in ``order``, without a one-task window.
+
+    Rows are range-partitioned on ``order`` and numbered within each range; the
+    ranges are checkpointed so both following passes see the same split, and the
+    per-range counts (one row per range) give each range its offset. Equal order
+    values share a range, so a unique order gives a unique numbering.
+    """
+    spark = df.sparkSession
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    pid, rn = "__part", "__rn"
+    local = (
+        df.repartitionByRange(parts, *order)
+        .withColumn(pid, F.spark_partition_id())
+        .withColumn(rn, F.row_number().over(Window.partitionBy(pid).orderBy(*order)))
+        .checkpoint(eager=True)
+    )
+    counts = sorted((int(r[0]), int(r[1])) for r in local.groupBy(pid).count().collect())
+    offsets, seen = [], 0
+    for part, n in counts:
+        offsets.append((part, seen))
+        seen += n
+    off = spark.createDataFrame(offsets, f"{pid} int, __off bigint")
+    return local.join(F.broadcast(off), pid, "inner").select(
+        *df.columns, (F.col("__off") + F.col(rn)).cast("int").alias(name)
+    )

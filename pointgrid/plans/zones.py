@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointgrid.operators.limits import number_rows
 from pointgrid.functions.wkt import coord_xs, coord_ys, rectangle_wkt, with_envelope
 from pointgrid.plans.levels import envelope_diagonal, with_levels
 from pointgrid.sources.schemas import ZONE_TABLE_COLUMNS
@@ -99,5 +100,4 @@ def eligible_random_zones(zone_table_df: DataFrame) -> DataFrame:
     lowest objectid per id. Columns: pick_no, objectid, bbox."""
     n_rows = zone_table_df.count()
     by_loc = zones_by_location(zone_table_df).where(F.col("location_id").between(1, n_rows))
-    w = Window.orderBy("location_id")
-    return by_loc.select(F.row_number().over(w).alias("pick_no"), "objectid", "bbox")
+    return number_rows(by_loc, ["location_id"], "pick_no").select("pick_no", "objectid", "bbox")
