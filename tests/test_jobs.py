@@ -99,3 +99,36 @@ def test_box_filter_limit_and_sql(spark, sf01):
     assert env["t"] == zone4["bbox"]
     plan = plan_text(spark.sql("SELECT * FROM filter_trips(:g)", args={"g": MID_BOX}))
     assert "GreaterThanOrEqual(pickup_longitude,-74.083)" in plan
+
+
+def test_served_rows_lie_in_their_boxes_and_equal_requests_agree(spark, data_dir):
+    from collections import Counter, defaultdict
+
+    from pointgrid.plans.requests import BOX_KEY, resolved_boxes
+
+    src = f"{data_dir}/odd"
+    p = jobs.Project(spark, src)
+    served = [(r["request_id"], r["trip_id"]) for r in jobs.serve_requests(spark, src).collect()]
+    boxes = {
+        r["request_id"]: r
+        for r in resolved_boxes(p.requests(), p.zone_table()).select(
+            "request_id", "strategy_clean", "row_limit", *BOX_KEY
+        ).collect()
+    }
+    # Copies of a trip are equal rows, so any copy gives its pickup point.
+    where = {r["trip_id"]: (r["pickup_longitude"], r["pickup_latitude"])
+             for r in p.trips_raw().select("trip_id", "pickup_longitude", "pickup_latitude").collect()}
+    answers = defaultdict(Counter)
+    for rid, tid in served:
+        answers[rid][tid] += 1
+        b = boxes[rid]
+        if b["strategy_clean"] != "grid":
+            x, y = where[tid]
+            assert b["xmin"] <= x <= b["xmax"] and b["ymin"] <= y <= b["ymax"], (rid, tid)
+    alike = defaultdict(list)
+    for rid, b in boxes.items():
+        if b["xmin"] is not None:
+            mode = "grid" if b["strategy_clean"] == "grid" else "box"
+            alike[(mode, b["row_limit"] or 0, *(b[c] for c in BOX_KEY))].append(rid)
+    for rids in alike.values():
+        assert all(answers[r] == answers[rids[0]] for r in rids), rids
