@@ -5,10 +5,12 @@ Every job takes a Spark session and the folder and returns a DataFrame over the
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointgrid.llm import contamination, mixing, near_copies, quality, sharding, toxicity
+from pointgrid.llm import contamination, mixing, near_copies, quality, rules, sharding, tokens, toxicity, urls
 
 
 def _read(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
@@ -57,3 +59,23 @@ def benchmark_contamination(spark: SparkSession, src_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", items).cast("binary"), 256).alias("items_sha256"), "contaminated", "matched_spans",
     )
+
+
+def quality_rules(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Text statistics of every document and the verdict of a decision list learned from the labelled ones."""
+    documents = _read(spark, src_dir, "documents").select("doc_id", "text")
+    learned = rules.fit_rules(documents, _read(spark, src_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return rules.apply_rules(documents, learned).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def token_counts(spark: SparkSession, src_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Number of tokens of every document; the folder of tokenizer files defaults to TOKENIZER_DIR."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return tokens.count_tokens(_read(spark, src_dir, "documents").select("doc_id", "text"), model).drop("text")
+
+
+def url_verdicts(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Whether every page's address is allowed or blocked, and by which rule."""
+    judged = urls.judge_urls(_read(spark, src_dir, "pages").select("page_id", "url"), urls.fit_urls())
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
