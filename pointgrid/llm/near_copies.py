@@ -28,6 +28,8 @@ SHARP_BANDS = (40, 12)
 #: Shingles in fewer than this share of the documents all have the greatest weight, so the table of frequent shingles
 #: has at most (shingles of a mean text / COMMON_SHARE) entries however many documents there are.
 COMMON_SHARE = 0.01
+#: Texts of this many bytes together are sent to every task instead of being joined by a shuffle.
+BROADCAST_BYTES = 16 << 20
 #: How strongly document frequency lowers a weight.
 IDF_STRENGTH = 0.1
 
@@ -211,13 +213,13 @@ def near_links(documents: DataFrame, text: str = "text") -> DataFrame:
         slot = F.pmod(F.xxhash64("root"), F.lit(2**turn)).alias("slot")
         heads = waiting.groupBy("bucket", slot).agg(F.max(F.struct(-F.col("size"), "mates", "key", "root")).alias("head"))
         heads = heads.select("bucket", F.col("head.key").alias("head"), F.col("head.root").alias("head_root")).checkpoint()
-        pairs = waiting.join(heads, "bucket").where("root != head_root").select(F.least("key", "head").alias("a"), F.greatest("key", "head").alias("b")).distinct()
-        found = (
-            pairs.join(compared.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(compared.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-            .where(same("text_a", "text_b") >= SIMILARITY)
-            .select("a", "b")
-        ).checkpoint()
+        pairs = waiting.join(heads, "bucket").where("root != head_root").select("key", "head").distinct()
+        head_texts = compared.join(heads.select(F.col("head").alias("key")).distinct(), "key").toDF("head", "head_text").checkpoint()
+        if (head_texts.agg(F.sum(F.octet_length("head_text"))).first()[0] or 0) <= BROADCAST_BYTES:
+            # The other texts then needn't be sent to the heads, once for each pair.
+            head_texts = F.broadcast(head_texts)
+        found = pairs.join(compared, "key").join(head_texts, "head").where(same("text", "head_text") >= SIMILARITY)
+        found = found.select(F.least("key", "head").alias("a"), F.greatest("key", "head").alias("b")).checkpoint()
         links = found if links is None else links.union(found)
         roots = components(links)
         roots = roots.join(roots.groupBy("root").agg(F.count("*").alias("size")), "root").checkpoint()
