@@ -71,17 +71,16 @@ def fit(rows: np.ndarray, features: np.ndarray, values: np.ndarray, grades: np.n
         level = int(present[0]) if len(present) else 0
         return OrdinalModel(np.zeros(0, np.int64), np.zeros(0), np.where(np.arange(1, max(top, 1) + 1) <= level, -20.0, 20.0))
     high = grades > 0 if (grades == 0).any() else grades > present[0]
-    known, column, seen = np.unique(features, return_inverse=True, return_counts=True)
     # A two-sample test on the values: noise words of a hashed vocabulary fall away before the fit.
-    total, squares = np.bincount(column, values), np.bincount(column, values * values)
-    upper = np.bincount(column, values * high[rows])
+    sums = lambda x=None: np.bincount(features, x, minlength=1 << FEATURE_BITS)
+    seen, total, squares, upper = sums(), sums(values), sums(values * values), sums(values * high[rows])
     n, h = len(grades), int(high.sum())
     variance = np.maximum(squares / n - (total / n) ** 2, 1e-12)
     z = (upper / h - (total - upper) / (n - h)) / np.sqrt(variance * (1 / h + 1 / (n - h)))
     chosen = (np.abs(z) >= least_z) & (seen >= min(least_rows, max(1, n // 50)))
-    keep = chosen[column]
+    keep = chosen[features]
     slot = np.cumsum(chosen) - 1
-    r, c, v = rows[keep], slot[column[keep]], values[keep]
+    r, c, v = rows[keep], slot[features[keep]], values[keep].astype(float)
     weights = np.zeros(int(chosen.sum()))
     share = np.array([np.clip((grades >= k).mean(), 1e-4, 1 - 1e-4) for k in range(1, top + 1)])
     cuts = np.log(1 / share - 1)
@@ -98,7 +97,7 @@ def fit(rows: np.ndarray, features: np.ndarray, values: np.ndarray, grades: np.n
         move = 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
         weights -= move[: len(weights)]
         cuts = np.maximum.accumulate(cuts - move[len(weights) :])
-    return OrdinalModel(known[chosen], weights, cuts)
+    return OrdinalModel(np.flatnonzero(chosen), weights, cuts)
 
 
 def labelled_features(documents: DataFrame, labels: DataFrame, extract: Features, columns: list[str], key: str = "doc_id", text: str = "text", limit: int = TRAINING_ROWS):
@@ -125,8 +124,8 @@ def labelled_features(documents: DataFrame, labels: DataFrame, extract: Features
     if not table.num_rows:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), {c: np.zeros(0, np.int64) for c in columns}
     ids, values = table["ids"].combine_chunks(), table["vals"].combine_chunks()
-    rows = np.repeat(np.arange(table.num_rows), np.diff(ids.offsets.to_numpy()))
-    return rows, ids.flatten().to_numpy().astype(np.int64), values.flatten().to_numpy().astype(float), {c: table[c].to_numpy() for c in columns}
+    rows = np.repeat(np.arange(table.num_rows, dtype=np.int32), np.diff(ids.offsets.to_numpy()))
+    return rows, ids.flatten().to_numpy(), values.flatten().to_numpy(), {c: table[c].to_numpy() for c in columns}
 
 
 def scorer(model: OrdinalModel, extract: Features):

@@ -36,7 +36,7 @@ def severity_grades(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray) -
     A tell-tale feature occurs in at least three toxic documents and, relative to their numbers, twenty times as
     often in toxic as in clean ones. A toxic document without any has grade 1.
     """
-    width = int(features.max()) + 1 if len(features) else 1
+    width = 1 << ordinal.FEATURE_BITS
     bad = np.bincount(features, toxic[rows] > 0, minlength=width)
     good = np.bincount(features, minlength=width) - bad
     share = max(int((toxic > 0).sum()), 1) / max(int((toxic <= 0).sum()), 1)
