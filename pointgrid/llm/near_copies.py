@@ -28,6 +28,8 @@ SHARP_BANDS = (40, 12)
 #: Shingles in fewer than this share of the documents all have the greatest weight, so the table of frequent shingles
 #: has at most (shingles of a mean text / COMMON_SHARE) entries however many documents there are.
 COMMON_SHARE = 0.01
+#: Tables of up to this many short rows (keys, buckets, links) are kept in one partition, which spares their shuffles.
+SMALL_ROWS = 500_000
 #: Texts of this many bytes together are sent to every task instead of being joined by a shuffle.
 BROADCAST_BYTES = 16 << 20
 #: How strongly document frequency lowers a weight.
@@ -184,6 +186,11 @@ def text_key(text: str):
     return F.unhex(F.md5(F.col(text).cast("binary")))
 
 
+def compact(stored: DataFrame) -> DataFrame:
+    """A stored table of short rows, in one partition if it has at most SMALL_ROWS of them."""
+    return stored.coalesce(1) if stored.count() <= SMALL_ROWS else stored
+
+
 def shared_buckets(texts_by_key: DataFrame, weights: ShingleWeights, bands: tuple[int, int]) -> DataFrame:
     """(bucket, key, mates) of the texts that agree with another text on a band; mates counts them over all bands."""
     members = texts_by_key.select("key", F.explode(band_hashes(weights, *bands)("text")).alias("bucket")).distinct().checkpoint()
@@ -203,6 +210,7 @@ def near_links(documents: DataFrame, text: str = "text") -> DataFrame:
     weights = shingle_weights(documents, text)
     keyed = documents.select(text_key(text).alias("key"), F.col(text).alias("text")).where("key is not null")
     waiting = shared_buckets(keyed, weights, BANDS).checkpoint()
+    waiting = compact(waiting)
     # The texts that share a bucket, each once.
     compared = keyed.join(waiting.select("key").distinct(), "key").groupBy("key").agg(F.first("text").alias("text")).checkpoint()
     same = similarity(weights)
@@ -225,10 +233,12 @@ def near_links(documents: DataFrame, text: str = "text") -> DataFrame:
         roots = roots.join(roots.groupBy("root").agg(F.count("*").alias("size")), "root").checkpoint()
         left = waiting.join(heads.select("bucket", F.col("head").alias("key")), ["bucket", "key"], "left_anti")
         waiting = unconnected(left, roots)
+        waiting = compact(waiting)
         turn += 1
         if turn == 2 and not waiting.isEmpty():
             stubborn = compared.join(waiting.select("key").distinct(), "key")
             waiting = unconnected(shared_buckets(stubborn, weights, SHARP_BANDS), roots)
+            waiting = compact(waiting)
         if waiting.isEmpty():
             return links
 
@@ -237,6 +247,7 @@ def unconnected(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of the buckets whose texts aren't all in one connected group yet, with their groups' roots and sizes."""
     members = members.select("bucket", "key", "mates").join(roots, "key", "left")
     members = members.select("bucket", "key", "mates", F.coalesce("root", "key").alias("root"), F.coalesce("size", F.lit(1)).alias("size")).checkpoint()
+    members = compact(members)
     waiting = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
     return members.join(waiting.select("bucket"), "bucket").checkpoint()
 
@@ -247,18 +258,22 @@ def components(links: DataFrame) -> DataFrame:
     Each turn hangs every node's greater neighbours, then its lesser ones, on its least neighbour, until nothing
     moves; paths shrink to stars in a number of turns that grows with the logarithm of their length.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    links = links.checkpoint()
+    gathered = (lambda frame: frame.coalesce(1)) if links.count() <= SMALL_ROWS else (lambda frame: frame)
+    edges = gathered(links).where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
     state = None
     while True:
-        both = edges.union(edges.select("v", "u"))
+        edges = gathered(edges)
+        both = gathered(edges.union(edges.select("v", "u")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        hung = large.join(least, "u")
-        edges = hung.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        hung = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = gathered(hung.union(least.select("u", F.col("m").alias("v")))).distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
-            return edges.toDF("key", "root").union(edges.select("v", "v").distinct())
+            edges = gathered(edges)
+            return gathered(edges.toDF("key", "root").union(edges.select("v", "v").distinct()))
         state = now
 
 
