@@ -17,8 +17,8 @@ VERSION_LINE = "WARC/1.0\r\n"
 RANGE_BYTES, FAN_OUT = 1 << 16, 16
 
 
-def write_warc(pages: DataFrame, path: str, archives: int, key: str = "page_id", url: str = "url", body: str = "html") -> None:
-    """Writes pages as WARC files, `archives` of them, each in a folder archive=N, ordered by key.
+def write_warc(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", body: str = "html") -> None:
+    """Writes pages as compressed WARC files in folders archive=N, one for each partition of the table, ordered by key.
 
     A null key, address or body is written as an empty one.
     """
@@ -29,14 +29,14 @@ def write_warc(pages: DataFrame, path: str, archives: int, key: str = "page_id",
         F.lit(VERSION_LINE + "WARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), uuid, F.lit(">\r\nWARC-Target-URI: "), text(url),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(text(body)), F.lit("\r\n\r\n"), text(body),
     )
-    rows = pages.select(F.pmod(F.xxhash64(text(key)), F.lit(archives)).alias("archive"), F.col(key).alias("__key"), record.alias("value"))
+    rows = pages.select(F.spark_partition_id().alias("archive"), F.col(key).alias("__key"), record.alias("value"))
     # Two line ends close a record, as the format asks.
-    rows = rows.repartition(archives, "archive").sortWithinPartitions("archive", "__key", "value")
-    rows.drop("__key").write.partitionBy("archive").option("lineSep", "\r\n\r\n").text(path)
+    rows = rows.sortWithinPartitions("archive", "__key", "value").drop("__key")
+    rows.write.partitionBy("archive").options(lineSep="\r\n\r\n", compression="gzip").text(path)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """(archive, offset, record) of the WARC files that `write_warc` wrote; offsets are bytes from the file's start."""
+    """(archive, offset, record) of the WARC files that `write_warc` wrote; offsets are bytes of the unpacked file."""
     lines = spark.read.option("lineSep", VERSION_LINE).text(path)
     lines = lines.select("archive", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), F.col("value").cast("binary").alias("record"))
     # Only lengths are summed in order, one archive's in a task; each line is followed by the next record's version line.
