@@ -10,6 +10,8 @@ tables) are built once per input and reused while the input is unchanged.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +29,16 @@ from pointgrid.plans import requests as rq
 from pointgrid.plans import sweeps, zones
 from pointgrid.plans.levels import grid_levels, level_rows
 from pointgrid.sources.readers import read_requests, read_trips, read_zones, table_path
-from pointgrid.sources.store import TableStore, input_bytes, input_fingerprint, tables_root
+from pointgrid.sources.store import TableStore, input_bytes, input_fingerprint, shared_dir, tables_root
 
 # Rows of the reduced point table.
 DEFAULT_SAMPLE_ROWS = 50_000_000
 # Bumped whenever a stored table's layout or content rules change.
 LAYOUT_VERSION = "4"
 
+# Most files of a feed that one batch of a stream job takes; a failure repeats no more than that.
+FILES_PER_BATCH = 1000
+
 TRIPS, ZONES, REQUESTS = "yellow_trips", "taxi_zones", "geo_requests"
 
 
@@ -427,10 +432,14 @@ def filter_trips_sql(spark: SparkSession, src_dir: str, query_geom: str = MID_BO
 # streams
 
 
-def _stream_dirs(p: Project, name: str) -> tuple[str, str]:
-    from pointgrid.sources.store import shared_dir
+def _stream_dirs(p: Project, name: str, feed: str, *shaping: object) -> tuple[str, str]:
+    """Output and progress folders of a stream job.
 
-    base = f"{shared_dir(p.spark)}/pointgrid-streams/{name}-{p.fingerprint(TRIPS)}"
+    They are named after the feed's path and everything else that shapes the output, not after the feed's files, so a
+    job goes on where it stopped when files arrive and another geometry or seed gets its own output.
+    """
+    identity = hashlib.sha1(repr((p.path(feed), *shaping)).encode()).hexdigest()[:16]
+    base = f"{shared_dir(p.spark)}/pointgrid-streams/{name}-{identity}"
     return f"{base}/table", f"{base}/checkpoint"
 
 
@@ -445,8 +454,8 @@ def stream_box_filter(spark: SparkSession, src_dir: str, geom: str = SMALL_BOX)
     from pointgrid.streaming import trips as st
 
     p = Project(spark, src_dir)
-    sink, ckpt = _stream_dirs(p, "box_filter")
-    _finish(st.stream_box_filter(st.trip_stream(spark, p.path(TRIPS)), geom, sink, ckpt))
+    sink, ckpt = _stream_dirs(p, "box_filter", TRIPS, geom)
+    _finish(st.stream_box_filter(st.trip_stream(spark, p.path(TRIPS), FILES_PER_BATCH), geom, sink, ckpt))
     return spark.read.parquet(sink)
 
 
@@ -455,8 +464,8 @@ def stream_index_trips(spark: SparkSession, src_dir: str) -> DataFrame:
     from pointgrid.streaming import trips as st
 
     p = Project(spark, src_dir)
-    sink, ckpt = _stream_dirs(p, "index_trips")
-    _finish(st.stream_index_trips(st.trip_stream(spark, p.path(TRIPS)), sink, ckpt))
+    sink, ckpt = _stream_dirs(p, "index_trips", TRIPS)
+    _finish(st.stream_index_trips(st.trip_stream(spark, p.path(TRIPS), FILES_PER_BATCH), sink, ckpt))
     return spark.read.parquet(sink)
 
 
@@ -465,9 +474,9 @@ def stream_zone_sweep(spark: SparkSession, src_dir: str) -> DataFrame:
     from pointgrid.streaming import trips as st
 
     p = Project(spark, src_dir)
-    sink, ckpt = _stream_dirs(p, "zone_sweep")
+    sink, ckpt = _stream_dirs(p, "zone_sweep", TRIPS, p.fingerprint(ZONES))
     boxes = zones.with_bbox_bounds(p.zone_table().select("objectid", "bbox"), "bbox").drop("bbox")
-    _finish(st.stream_zone_sweep(st.trip_stream(spark, p.path(TRIPS)), boxes, sink, ckpt))
+    _finish(st.stream_zone_sweep(st.trip_stream(spark, p.path(TRIPS), FILES_PER_BATCH), boxes, sink, ckpt))
     return spark.read.parquet(sink)
 
 
@@ -476,8 +485,8 @@ def stream_cell_counts(spark: SparkSession, src_dir: str, level: int = 12) -> Da
     from pointgrid.streaming import trips as st
 
     p = Project(spark, src_dir)
-    sink, ckpt = _stream_dirs(p, f"cell_counts_{level}")
-    _finish(st.stream_cell_counts(st.trip_stream(spark, p.path(TRIPS)), level, sink, ckpt))
+    sink, ckpt = _stream_dirs(p, "cell_counts", TRIPS, level)
+    _finish(st.stream_cell_counts(st.trip_stream(spark, p.path(TRIPS), FILES_PER_BATCH), level, sink, ckpt))
     return st.read_cell_counts(spark, sink)
 
 
@@ -486,13 +495,13 @@ def stream_serve_requests(spark: SparkSession, src_dir: str, seed: int = 0) -> D
     from pointgrid.streaming import trips as st
 
     p = Project(spark, src_dir)
-    sink, ckpt = _stream_dirs(p, f"serve_requests_{p.fingerprint(REQUESTS)}")
+    sink, ckpt = _stream_dirs(p, "serve_requests", REQUESTS, seed, p.fingerprint(ZONES))
     pt, it, zt, lv = p.point_table(), p.index_table(), p.zone_table(), p.levels()
 
     def answer(batch: DataFrame) -> DataFrame:
         return rq.serve_requests(batch, pt, it, zt, seed, lv)
 
-    _finish(st.stream_serve_requests(st.request_stream(spark, p.path(REQUESTS)), answer, sink, ckpt))
+    _finish(st.stream_serve_requests(st.request_stream(spark, p.path(REQUESTS), FILES_PER_BATCH), answer, sink, ckpt))
     return st.read_batches(spark, sink)
 
 

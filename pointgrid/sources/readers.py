@@ -13,11 +13,16 @@ def table_path(src_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    if path.lower().endswith(".csv"):
-        return spark.read.csv(
-            path, schema=schema, header=True, multiLine=True, escape='"', enforceSchema=False
-        )
-    return spark.read.schema(schema).parquet(path)
+    if not path.lower().endswith(".csv"):
+        return spark.read.schema(schema).parquet(path)
+    # Published files write their headers in their own way (LocationID, Shape_Leng): case and underscores don't count.
+    raw = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    plain = lambda name: name.replace("_", "").lower()
+    named = {plain(c): c for c in raw.columns}
+    lacking = [f.name for f in schema.fields if plain(f.name) not in named]
+    if lacking:
+        raise ValueError(f"{path} has no columns {', '.join(lacking)}")
+    return raw.select(*[raw[f"`{named[plain(f.name)]}`"].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -33,11 +38,3 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """The log of query geometries sent to the filters."""
     return _read(spark, path, REQUESTS_SCHEMA)
-
-
-def stream_parquet(spark: SparkSession, path: str, schema, files_per_batch: int | None = None):
-    """A Parquet folder read as a stream, oldest files first (arrival order)."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(path)
