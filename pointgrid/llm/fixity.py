@@ -36,14 +36,17 @@ def write_warc(pages: DataFrame, path: str, key: str = "page_id", url: str = "ur
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """(archive, offset, record) of the WARC files that `write_warc` wrote; offsets are bytes of the unpacked file."""
+    """(archive, offset, size, sha256) of the records of WARC files that `write_warc` wrote.
+
+    Offsets are bytes of the unpacked file. Records are hashed where they are read, and only their hashes move on.
+    """
     lines = spark.read.option("lineSep", VERSION_LINE).text(path)
-    lines = lines.select("archive", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), F.col("value").cast("binary").alias("record"))
+    lines = lines.select("archive", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), F.octet_length("value").alias("size"), F.sha2(F.col("value").cast("binary"), 256).alias("sha256"))
     # Only lengths are summed in order, one archive's in a task; each line is followed by the next record's version line.
     before = Window.partitionBy("archive").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, -1)
-    step = F.octet_length("record") + len(VERSION_LINE)
+    step = F.col("size") + len(VERSION_LINE)
     lines = lines.withColumn("offset", F.coalesce(F.sum(step).over(before), F.lit(0)) - len(VERSION_LINE))
-    return lines.where("offset >= 0").select("archive", "offset", "record")
+    return lines.where("offset >= 0").select("archive", "offset", "size", "sha256")
 
 
 def _digest(parts: Column) -> Column:
@@ -56,7 +59,7 @@ def merkle_levels(records: DataFrame) -> list[DataFrame]:
 
     Node n of level k covers the offsets from n * RANGE_BYTES * FAN_OUT ** k on.
     """
-    leaves = records.select("archive", F.floor(F.col("offset") / RANGE_BYTES).alias("node"), F.struct(F.col("offset").alias("place"), F.sha2("record", 256).alias("hash")).alias("part"))
+    leaves = records.select("archive", F.floor(F.col("offset") / RANGE_BYTES).alias("node"), F.struct(F.col("offset").alias("place"), F.col("sha256").alias("hash")).alias("part"))
     levels = [leaves.groupBy("archive", "node").agg(_digest(F.collect_list("part")).alias("hash")).checkpoint()]
     while (levels[-1].agg(F.max("node")).first()[0] or 0) > 0:
         below = levels[-1].select("archive", F.floor(F.col("node") / FAN_OUT).alias("node"), F.struct(F.col("node").alias("place"), "hash").alias("part"))
@@ -72,7 +75,7 @@ def _differing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """The records (archive, offset) in which two replicas differ: status altered, missing or extra, and both hashes.
 
-    Both tables have archive, offset and record (binary). `missing` is what only the primary has. Equal replicas and
+    Both tables have archive, offset and sha256, as `read_warc` gives them. `missing` is what only the primary has. Equal replicas and
     two empty tables give no rows.
     """
     trees = merkle_levels(primary), merkle_levels(replica)
@@ -90,6 +93,6 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     found = []
     for records in (primary, replica):
         rows = records.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(suspects, ["archive", "node"], "left_semi")
-        found.append(rows.select("archive", "offset", F.sha2("record", 256).alias("hash")))
+        found.append(rows.select("archive", "offset", F.col("sha256").alias("hash")))
     status = F.when(F.col("hash_right").isNull(), "missing").when(F.col("hash_left").isNull(), "extra").otherwise("altered")
     return _differing(*found, ["archive", "offset"]).select("archive", "offset", status.alias("status"), F.col("hash_left").alias("primary_sha256"), F.col("hash_right").alias("replica_sha256"))

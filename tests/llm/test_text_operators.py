@@ -2,7 +2,6 @@
 
 import random
 import re
-import zlib
 from collections import Counter
 
 import pytest
@@ -142,6 +141,6 @@ def test_audit_finds_altered_records(spark, tmp_path):
     assert first.count() == 400
     found = fixity.audit(first, second).collect()
     assert [r.status for r in found] == ["altered"]
-    damaged = second.where((F.col("offset") == found[0].offset) & (F.col("archive") == found[0].archive)).first()
-    assert "è<p>".encode() in bytes(damaged.record) and zlib.crc32(damaged.record)
+    others = first.exceptAll(second).collect()
+    assert [(r.archive, r.offset, r.sha256) for r in others] == [(found[0].archive, found[0].offset, found[0].primary_sha256)]
     assert fixity.audit(first, first).count() == 0
