@@ -25,10 +25,13 @@ BANDS = (10, 4)
 #: For texts that share most of their words with many others but are no near-copies of them (a passage with a few
 #: words of their own): 94 % of the pairs at 0.8, 99.8 % at 0.85, and a twentieth of the chance meetings.
 SHARP_BANDS = (40, 12)
+#: Two bits of each sample make a sketch. Texts whose sketches differ by this many standard deviations more than those of
+#: near-copies at SIMILARITY do on average aren't compared; that leaves out about one such pair in 20,000.
+SKETCH_DEVIATIONS = 4
 #: Shingles in fewer than this share of the documents all have the greatest weight, so the table of frequent shingles
 #: has at most (shingles of a mean text / COMMON_SHARE) entries however many documents there are.
 COMMON_SHARE = 0.01
-#: Tables of up to this many short rows (keys, buckets, links) are kept in one partition, which spares their shuffles.
+#: Short rows (keys, buckets, links) in a partition of a stored table; a table in one partition needs no shuffles.
 SMALL_ROWS = 500_000
 #: Texts of this many bytes together are sent to every task instead of being joined by a shuffle.
 BROADCAST_BYTES = 16 << 20
@@ -137,26 +140,50 @@ def samples(packed: np.ndarray, weights: np.ndarray, rows: int, count: int) -> n
 
 
 def band_hashes(weights: ShingleWeights, bands: int, size: int):
-    """A Column function from text to one hash per band; texts without words get an empty list."""
+    """A Column function from text to one hash per band and a sketch of all samples; texts without words get empty lists."""
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("struct<buckets: array<long>, sketch: array<long>>")
     def hashes(column: pa.Array) -> pa.Array:
-        values, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        values, sketches, filled_rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
         for chunk in texts.chunks(column):
             packed, counts = shingles(chunk)
-            drawn = samples(packed, weights(packed, counts), chunk.rows, bands * size).reshape(chunk.rows, bands, size)
+            drawn = samples(packed, weights(packed, counts), chunk.rows, bands * size) & np.uint64(0xFFFFFFFF)
             mix = np.arange(bands, dtype=np.uint64)[None, :] * np.uint64(0x632BE59BD9B4E019)
             for i in range(size):
-                mix = texts.mixed(mix + (drawn[:, :, i] & np.uint64(0xFFFFFFFF)))
+                mix = texts.mixed(mix + drawn[:, i::size])
             filled = np.zeros(chunk.rows, bool)
             filled[(packed >> _HASH_BITS).astype(np.int64)] = True
+            lanes = np.zeros((chunk.rows, sketch_words(bands * size), 32), np.uint64)
+            lanes.reshape(chunk.rows, -1)[:, : bands * size] = drawn & np.uint64(3)
             values.append(mix[filled].ravel())
-            sizes.append(filled * bands)
-        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), pa.array(np.concatenate(values).astype(np.int64)))
+            sketches.append(np.bitwise_or.reduce(lanes << np.arange(0, 64, 2, dtype=np.uint64), axis=2)[filled].ravel())
+            filled_rows.append(filled)
+        filled = np.append(0, np.cumsum(np.concatenate(filled_rows)))
+        lists = [
+            pa.ListArray.from_arrays((filled * width).astype(np.int32), pa.array(np.concatenate(parts).astype(np.int64)))
+            for width, parts in ((bands, values), (sketch_words(bands * size), sketches))
+        ]
+        return pa.StructArray.from_arrays(lists, names=["buckets", "sketch"])
 
     return hashes
 
 
+def sketch_words(count: int) -> int:
+    """Numbers of 64 bits that hold the sketch of so many samples."""
+    return -(-count // 32)
+
+
+def alike(left: str, right: str, count: int):
+    """Whether two sketches of `count` samples differ in no more places than those of near-copies can be expected to."""
+    differing = F.lit(0)
+    for i in range(sketch_words(count)):
+        bits = F.col(left)[i].bitwiseXOR(F.col(right)[i])
+        differing += F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    # A quarter of the differing samples agree in two bits by chance.
+    chance = (1 - SIMILARITY) * 0.75
+    return differing <= count * chance + SKETCH_DEVIATIONS * (count * chance * (1 - chance)) ** 0.5
+
+
 def similarity(weights: ShingleWeights):
     """A Column function of two texts: their weighted Jaccard similarity."""
 
@@ -187,16 +214,17 @@ def text_key(text: str):
 
 
 def compact(stored: DataFrame) -> DataFrame:
-    """A stored table of short rows, in one partition if it has at most SMALL_ROWS of them."""
-    return stored.coalesce(1) if stored.count() <= SMALL_ROWS else stored
+    """A stored table of short rows, in no more partitions than its rows need."""
+    return stored.coalesce(1 + stored.count() // SMALL_ROWS)
 
 
 def shared_buckets(texts_by_key: DataFrame, weights: ShingleWeights, bands: tuple[int, int]) -> DataFrame:
-    """(bucket, key, mates) of the texts that agree with another text on a band; mates counts them over all bands."""
-    members = texts_by_key.select("key", F.explode(band_hashes(weights, *bands)("text")).alias("bucket")).distinct().checkpoint()
+    """(bucket, key, mates, sketch) of the texts that agree with another text on a band; mates counts them over all bands."""
+    drawn = texts_by_key.select("key", band_hashes(weights, *bands)("text").alias("drawn"))
+    members = drawn.select("key", F.explode("drawn.buckets").alias("bucket"), "drawn.sketch").dropDuplicates(["key", "bucket"]).checkpoint()
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = members.join(buckets, "bucket").checkpoint()
-    return members.join(members.groupBy("key").agg(F.sum("n").alias("mates")), "key").select("bucket", "key", "mates")
+    members = compact(members.join(buckets, "bucket").checkpoint())
+    return members.join(members.groupBy("key").agg(F.sum("n").alias("mates")), "key").select("bucket", "key", "mates", "sketch")
 
 
 def near_links(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -205,7 +233,8 @@ def near_links(documents: DataFrame, text: str = "text") -> DataFrame:
     Texts that agree on a band share a bucket. In every turn a few heads of each bucket are compared with the others,
     the most central texts first. A text that is already connected to a head needs no comparison with it, and a bucket
     is done once the texts that weren't heads yet are all connected. So large groups take a few comparisons for each
-    text instead of all pairs. What two turns leave over goes into narrower buckets, from SHARP_BANDS.
+    text instead of all pairs. What two turns leave over goes into narrower buckets, from SHARP_BANDS. Only texts with
+    similar sketches are compared word by word.
     """
     weights = shingle_weights(documents, text)
     keyed = documents.select(text_key(text).alias("key"), F.col(text).alias("text")).where("key is not null")
@@ -213,15 +242,19 @@ def near_links(documents: DataFrame, text: str = "text") -> DataFrame:
     waiting = compact(waiting)
     # The texts that share a bucket, each once.
     compared = keyed.join(waiting.select("key").distinct(), "key").groupBy("key").agg(F.first("text").alias("text")).checkpoint()
+    text_bytes = compared.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    compared = compared.coalesce(max(documents.sparkSession.sparkContext.defaultParallelism, text_bytes // BROADCAST_BYTES))
     same = similarity(weights)
     waiting = waiting.select("*", F.col("key").alias("root"), F.lit(1).alias("size"))
-    links, turn = None, 0
+    links, turn, drawn = None, 0, BANDS[0] * BANDS[1]
     while True:
         # More heads each turn: they come from different connected groups, small groups first.
-        slot = F.pmod(F.xxhash64("root"), F.lit(2**turn)).alias("slot")
-        heads = waiting.groupBy("bucket", slot).agg(F.max(F.struct(-F.col("size"), "mates", "key", "root")).alias("head"))
-        heads = heads.select("bucket", F.col("head.key").alias("head"), F.col("head.root").alias("head_root")).checkpoint()
-        pairs = waiting.join(heads, "bucket").where("root != head_root").select("key", "head").distinct()
+        slot = F.pmod(F.xxhash64("root"), F.lit(int(max(turn + 1, 8 ** (turn - 1))))).alias("slot")
+        heads = waiting.groupBy("bucket", slot).agg(F.max(F.struct(-F.col("size"), "mates", "key", "root", "sketch")).alias("head"))
+        heads = heads.select("bucket", F.col("head.key").alias("head"), F.col("head.root").alias("head_root"), F.col("head.sketch").alias("head_sketch")).checkpoint()
+        heads = compact(heads)
+        pairs = waiting.join(heads, "bucket").where(F.col("root") != F.col("head_root")).where(alike("sketch", "head_sketch", drawn))
+        pairs = pairs.select("key", "head").distinct()
         head_texts = compared.join(heads.select(F.col("head").alias("key")).distinct(), "key").toDF("head", "head_text").checkpoint()
         if (head_texts.agg(F.sum(F.octet_length("head_text"))).first()[0] or 0) <= BROADCAST_BYTES:
             # The other texts then needn't be sent to the heads, once for each pair.
@@ -238,6 +271,7 @@ def near_links(documents: DataFrame, text: str = "text") -> DataFrame:
         if turn == 2 and not waiting.isEmpty():
             stubborn = compared.join(waiting.select("key").distinct(), "key")
             waiting = unconnected(shared_buckets(stubborn, weights, SHARP_BANDS), roots)
+            drawn = SHARP_BANDS[0] * SHARP_BANDS[1]
             waiting = compact(waiting)
         if waiting.isEmpty():
             return links
@@ -245,8 +279,8 @@ def near_links(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def unconnected(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of the buckets whose texts aren't all in one connected group yet, with their groups' roots and sizes."""
-    members = members.select("bucket", "key", "mates").join(roots, "key", "left")
-    members = members.select("bucket", "key", "mates", F.coalesce("root", "key").alias("root"), F.coalesce("size", F.lit(1)).alias("size")).checkpoint()
+    members = members.select("bucket", "key", "mates", "sketch").join(roots, "key", "left")
+    members = members.select("bucket", "key", "mates", "sketch", F.coalesce("root", "key").alias("root"), F.coalesce("size", F.lit(1)).alias("size")).checkpoint()
     members = compact(members)
     waiting = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
     return members.join(waiting.select("bucket"), "bucket").checkpoint()
