@@ -69,8 +69,12 @@ class Project:
     def requests(self) -> DataFrame:
         return read_requests(self.spark, self.path(REQUESTS))
 
-    def _layout(self) -> tuple[int, int]:
-        return layout_plan(input_bytes(self.spark, self.path(TRIPS)), self.spark.sparkContext.defaultParallelism)
+    def _layout(self, rows: int | None = None) -> tuple[int, int]:
+        """Layout of a table of all trips, or of only so many of them."""
+        total = input_bytes(self.spark, self.path(TRIPS))
+        if rows is not None:
+            total = int(total * min(1, rows / max(1, self.trips_raw().count())))
+        return layout_plan(total, self.spark.sparkContext.defaultParallelism)
 
     # derived tables --------------------------------------------------------
     def build_point_table(self) -> str:
@@ -165,7 +169,7 @@ def zorder_trips(spark: SparkSession, src_dir: str) -> DataFrame:
 def sample_trips(spark: SparkSession, src_dir: str, n: int = DEFAULT_SAMPLE_ROWS) -> DataFrame:
     """The reduced point table: exactly min(n, rows) trips, laid out like the point table."""
     p = Project(spark, src_dir)
-    files, block = p._layout()
+    files, block = p._layout(n)
     sample = zorder_points(take_rows(p.trips_raw(), n), files)
     return spark.read.parquet(p.store.write(sample, "trips_sample", options=parquet_options(block)))
 
@@ -201,7 +205,7 @@ def build_all(spark: SparkSession, src_dir: str, sample_rows: int = DEFAULT_SAMP
     written = []
     written.append(("trips", p.store.write(p.trips_raw(), "trips", p.fingerprint(TRIPS) + "l")))
     written.append(("trips", p.build_point_table()))
-    files, block = p._layout()
+    files, block = p._layout(sample_rows)
     written.append(("trips_sample", p.store.write(
         zorder_points(take_rows(p.trips_raw(), sample_rows), files), "trips_sample", options=parquet_options(block))))
     written.append(("zones", p.build_zone_table()))
