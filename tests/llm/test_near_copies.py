@@ -72,3 +72,21 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_copies.near_copy_groups(empty).count() == 0
     assert near_copies.drop_near_copies(empty).count() == 0
+
+
+def test_sketches_keep_near_copies_and_spare_others(spark):
+    """Made-up pairs: one word changed in 60 (similarity 0.84), and ten words spread over 60 (under 0.2)."""
+    rng, rows = random.Random(8), []
+    for i in range(200):
+        base = [f"w{rng.randrange(5000)}" for _ in range(60)]
+        one, ten = list(base), list(base)
+        one[30] = "changed"
+        ten[::6] = ["changed"] * 10
+        rows.append((i, " ".join(base), " ".join(one), " ".join(ten)))
+    frame = spark.createDataFrame(rows, "id long, base string, one string, ten string")
+    weights = near_copies.shingle_weights(frame, "base")
+    drawn = near_copies.band_hashes(weights, *near_copies.SHARP_BANDS)
+    frame = frame.select(*[drawn(c)["sketch"].alias(c) for c in ("base", "one", "ten")])
+    count = near_copies.SHARP_BANDS[0] * near_copies.SHARP_BANDS[1]
+    assert frame.where(near_copies.alike("base", "one", count)).count() == 200
+    assert frame.where(near_copies.alike("base", "ten", count)).count() == 0
