@@ -8,11 +8,9 @@ by a digest, so a text that occurs in a million rows is compared once and no ste
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointgrid.llm import texts
@@ -25,6 +23,8 @@ BANDS = (10, 4)
 #: For texts that share most of their words with many others but are no near-copies of them (a passage with a few
 #: words of their own): 94 % of the pairs at 0.8, 99.8 % at 0.85, and a twentieth of the chance meetings.
 SHARP_BANDS = (40, 12)
+#: Turns of comparisons before SHARP_BANDS take over.
+SHARP_TURN = 2
 #: Two bits of each sample make a sketch. Texts whose sketches differ by this many standard deviations more than those of
 #: near-copies at SIMILARITY do on average aren't compared; that leaves out about one such pair in 20,000.
 SKETCH_DEVIATIONS = 4
@@ -219,16 +219,19 @@ def compact(stored: DataFrame) -> DataFrame:
 
 
 def shared_buckets(texts_by_key: DataFrame, weights: ShingleWeights, bands: tuple[int, int]) -> DataFrame:
-    """(bucket, key, mates, sketch) of the texts that agree with another text on a band; mates counts them over all bands."""
-    drawn = texts_by_key.select("key", band_hashes(weights, *bands)("text").alias("drawn"))
-    members = drawn.select("key", F.explode("drawn.buckets").alias("bucket"), "drawn.sketch").dropDuplicates(["key", "bucket"]).checkpoint()
+    """(bucket, key, root, size, sketch, mates) of the texts that agree with another text on a band.
+
+    `mates` counts those other texts over all bands; root and size come from `texts_by_key`.
+    """
+    drawn = texts_by_key.select("key", "root", "size", band_hashes(weights, *bands)("text").alias("drawn"))
+    members = drawn.select("key", "root", "size", F.explode("drawn.buckets").alias("bucket"), "drawn.sketch").dropDuplicates(["key", "bucket"]).checkpoint()
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = compact(members.join(buckets, "bucket").checkpoint())
-    return members.join(members.groupBy("key").agg(F.sum("n").alias("mates")), "key").select("bucket", "key", "mates", "sketch")
+    # A text has one row for each band at most, so this window stays small.
+    return members.join(buckets, "bucket").withColumn("mates", F.sum("n").over(Window.partitionBy("key"))).drop("n")
 
 
-def near_links(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Pairs (a, b) of text keys of different texts that are near-copies; their connected groups are the classes.
+def near_copy_roots(documents: DataFrame, text: str = "text") -> DataFrame:
+    """(key, root) of the texts that are near-copies of a different text: the root is the least key of the connected group.
 
     Texts that agree on a band share a bucket. In every turn a few heads of each bucket are compared with the others,
     the most central texts first. A text that is already connected to a head needs no comparison with it, and a bucket
@@ -238,76 +241,117 @@ def near_links(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     weights = shingle_weights(documents, text)
     keyed = documents.select(text_key(text).alias("key"), F.col(text).alias("text")).where("key is not null")
-    waiting = shared_buckets(keyed, weights, BANDS).checkpoint()
-    waiting = compact(waiting)
+    alone = keyed.select("key", "text", F.col("key").alias("root"), F.lit(1).cast("long").alias("size"))
+    waiting = open_buckets(shared_buckets(alone, weights, BANDS))
     # The texts that share a bucket, each once.
     compared = keyed.join(waiting.select("key").distinct(), "key").groupBy("key").agg(F.first("text").alias("text")).checkpoint()
     text_bytes = compared.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     compared = compared.coalesce(max(documents.sparkSession.sparkContext.defaultParallelism, text_bytes // BROADCAST_BYTES))
     same = similarity(weights)
-    waiting = waiting.select("*", F.col("key").alias("root"), F.lit(1).alias("size"))
-    links, turn, drawn = None, 0, BANDS[0] * BANDS[1]
-    while True:
-        # More heads each turn: they come from different connected groups, small groups first.
-        slot = F.pmod(F.xxhash64("root"), F.lit(int(max(turn + 1, 8 ** (turn - 1))))).alias("slot")
-        heads = waiting.groupBy("bucket", slot).agg(F.max(F.struct(-F.col("size"), "mates", "key", "root", "sketch")).alias("head"))
-        heads = heads.select("bucket", F.col("head.key").alias("head"), F.col("head.root").alias("head_root"), F.col("head.sketch").alias("head_sketch")).checkpoint()
-        heads = compact(heads)
+    roots, turn, drawn = waiting.select("key", "root").limit(0), 0, BANDS[0] * BANDS[1]
+    while not waiting.isEmpty():
+        heads = compact(bucket_heads(waiting, turn).checkpoint())
         pairs = waiting.join(heads, "bucket").where(F.col("root") != F.col("head_root")).where(alike("sketch", "head_sketch", drawn))
-        pairs = pairs.select("key", "head").distinct()
+        # Two heads meet twice, and texts may share several buckets; each pair is compared once.
+        pairs = pairs.groupBy(F.least("key", "head"), F.greatest("key", "head")).agg(F.max(F.struct("head", "key")).alias("pair")).select("pair.*")
         head_texts = compared.join(heads.select(F.col("head").alias("key")).distinct(), "key").toDF("head", "head_text").checkpoint()
         if (head_texts.agg(F.sum(F.octet_length("head_text"))).first()[0] or 0) <= BROADCAST_BYTES:
             # The other texts then needn't be sent to the heads, once for each pair.
             head_texts = F.broadcast(head_texts)
         found = pairs.join(compared, "key").join(head_texts, "head").where(same("text", "head_text") >= SIMILARITY)
-        found = found.select(F.least("key", "head").alias("a"), F.greatest("key", "head").alias("b")).checkpoint()
-        links = found if links is None else links.union(found)
-        roots = components(links)
-        roots = roots.join(roots.groupBy("root").agg(F.count("*").alias("size")), "root").checkpoint()
-        left = waiting.join(heads.select("bucket", F.col("head").alias("key")), ["bucket", "key"], "left_anti")
-        waiting = unconnected(left, roots)
-        waiting = compact(waiting)
+        found = found.select("key", "head").checkpoint()
+        waiting = waiting.join(heads.select("bucket", F.col("head").alias("key")), ["bucket", "key"], "left_anti")
+        if not found.isEmpty():
+            roots = components(roots.union(found).toDF("a", "b")).checkpoint()
+            sizes = roots.groupBy("root").agg(F.count("*").alias("size"))
+            waiting = waiting.drop("root", "size").join(roots.join(sizes, "root"), "key", "left")
+            waiting = waiting.withColumns({"root": F.coalesce("root", "key"), "size": F.coalesce("size", F.lit(1))})
+        waiting = open_buckets(waiting)
         turn += 1
-        if turn == 2 and not waiting.isEmpty():
-            stubborn = compared.join(waiting.select("key").distinct(), "key")
-            waiting = unconnected(shared_buckets(stubborn, weights, SHARP_BANDS), roots)
+        if turn == SHARP_TURN and not waiting.isEmpty():
+            stubborn = compared.join(waiting.select("key", "root", "size").distinct(), "key")
+            waiting = open_buckets(shared_buckets(stubborn, weights, SHARP_BANDS))
             drawn = SHARP_BANDS[0] * SHARP_BANDS[1]
-            waiting = compact(waiting)
-        if waiting.isEmpty():
-            return links
+    return roots
+
+
+def bucket_heads(waiting: DataFrame, turn: int) -> DataFrame:
+    """(bucket, head, head_root, head_sketch): the texts of each bucket that a turn compares with the others.
+
+    The first turns take one or two. Later ones take ever more, from different connected groups and small groups first,
+    but none from the bucket's largest group: whatever could link to it has its turn as a head. So the number of turns
+    grows with the logarithm of a bucket's size.
+    """
+    groups, parts = (turn + 1, 1) if turn < SHARP_TURN else (8 ** (turn - 1), 16 ** (turn - SHARP_TURN))
+    slots = [F.pmod(F.xxhash64(c), F.lit(min(n, 1 << 40))).alias(f"{c}_slot") for c, n in (("root", groups), ("key", parts))]
+    if turn >= SHARP_TURN:
+        waiting = waiting.where("root != main_root")
+    heads = waiting.groupBy("bucket", *slots).agg(F.max(F.struct(-F.col("size"), "mates", "key", "root", "sketch")).alias("head"))
+    return heads.select("bucket", F.col("head.key").alias("head"), F.col("head.root").alias("head_root"), F.col("head.sketch").alias("head_sketch"))
+
+
+def open_buckets(members: DataFrame) -> DataFrame:
+    """The members of the buckets whose texts aren't all in one connected group yet, with the root of the largest group."""
+    members = compact(members.drop("main_root").checkpoint())
+    roots = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.max(F.struct("size", "root")).alias("main"))
+    roots = roots.where("least != most").select("bucket", F.col("main.root").alias("main_root"))
+    return compact(members.join(roots, "bucket").checkpoint())
 
 
-def unconnected(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of the buckets whose texts aren't all in one connected group yet, with their groups' roots and sizes."""
-    members = members.select("bucket", "key", "mates", "sketch").join(roots, "key", "left")
-    members = members.select("bucket", "key", "mates", "sketch", F.coalesce("root", "key").alias("root"), F.coalesce("size", F.lit(1)).alias("size")).checkpoint()
-    members = compact(members)
-    waiting = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
-    return members.join(waiting.select("bucket"), "bucket").checkpoint()
+def stars(links: DataFrame, block: int) -> DataFrame:
+    """Links (a, b) reduced within each task: every key of a block of links is linked to the least key it is connected with.
+
+    A block ends at `block` links, which bounds a task's memory. Least keys are linked to themselves.
+    """
+
+    def run(batches):
+        above, read = {}, 0
+
+        def top(key):
+            while above[key] != key:
+                above[key] = key = above[above[key]]
+            return key
+
+        def reduced():
+            return pa.RecordBatch.from_arrays([pa.array(list(above), pa.binary()), pa.array([top(k) for k in above], pa.binary())], names=["a", "b"])
+
+        for batch in batches:
+            for a, b in zip(*(column.to_pylist() for column in batch.columns)):
+                above.setdefault(a, a)
+                above.setdefault(b, b)
+                least, other = sorted((top(a), top(b)))
+                above[other] = least
+                read += 1
+                if read % block == 0:
+                    yield reduced()
+                    above.clear()
+        yield reduced()
+
+    return links.select("a", "b").mapInArrow(run, "a binary, b binary")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, block: int = SMALL_ROWS) -> DataFrame:
     """Connected groups of (a, b) links as (key, root), the root being a group's least key, roots included.
 
-    Each turn hangs every node's greater neighbours, then its lesser ones, on its least neighbour, until nothing
-    moves; paths shrink to stars in a number of turns that grows with the logarithm of their length.
+    Every task first reduces its own links, which is all there is to do for up to `block` links. Beyond that, each turn
+    hangs every node's greater neighbours, then its lesser ones, on its least neighbour, until nothing moves; paths
+    shrink to stars in a number of turns that grows with the logarithm of their length.
     """
     links = links.checkpoint()
-    gathered = (lambda frame: frame.coalesce(1)) if links.count() <= SMALL_ROWS else (lambda frame: frame)
-    edges = gathered(links).where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    if links.count() <= block:
+        return stars(links.coalesce(1), block).toDF("key", "root")
+    edges = stars(links, block).where("a != b").toDF("u", "v").distinct().checkpoint()
     state = None
     while True:
-        edges = gathered(edges)
-        both = gathered(edges.union(edges.select("v", "u")))
+        both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         hung = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = gathered(hung.union(least.select("u", F.col("m").alias("v")))).distinct().checkpoint()
+        edges = hung.union(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
-            edges = gathered(edges)
-            return gathered(edges.toDF("key", "root").union(edges.select("v", "v").distinct()))
+            return edges.toDF("key", "root").union(edges.select("v", "v").distinct())
         state = now
 
 
@@ -317,7 +361,7 @@ def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "tex
     Equal texts are copies of each other, also when they are empty; a null text is a copy of nothing. Rows that repeat
     a key within a group are all `kept` if the key is the least.
     """
-    roots = components(near_links(documents, text))
+    roots = near_copy_roots(documents, text)
     rows = documents.select(F.col(key), text_key(text).alias("key_of_text")).withColumnRenamed(key, "id")
     rows = rows.join(roots.withColumnRenamed("key", "key_of_text"), "key_of_text", "left")
     # A null text is a group of its own: its root is made from the row's key.
@@ -332,7 +376,7 @@ def drop_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "tex
 
     The document with the least key stays; of rows that repeat it with the same text, one.
     """
-    roots = components(near_links(documents, text)).toDF("__text_key", "__root")
+    roots = near_copy_roots(documents, text).toDF("__text_key", "__root")
     tagged = documents.withColumns({"__text_key": text_key(text), "__row_key": F.coalesce(F.col(key).cast("string"), F.lit(""))})
     rows = tagged.where("__text_key is not null").groupBy("__text_key", "__row_key", key).agg(F.count("*").alias("__n"))
     heads = (

@@ -90,3 +90,19 @@ def test_sketches_keep_near_copies_and_spare_others(spark):
     count = near_copies.SHARP_BANDS[0] * near_copies.SHARP_BANDS[1]
     assert frame.where(near_copies.alike("base", "one", count)).count() == 200
     assert frame.where(near_copies.alike("base", "ten", count)).count() == 0
+
+
+def test_connected_groups_beyond_one_block(spark):
+    """A chain, a ring, a star and random links come out alike whether a task holds all links or a few at a time."""
+    rng = random.Random(3)
+    links = [(i, i + 1) for i in range(40)] + [(100 + i, 100 + (i + 1) % 9) for i in range(9)] + [(200, 201 + i) for i in range(20)]
+    links += [(300 + rng.randrange(60), 300 + rng.randrange(60)) for _ in range(30)]
+    frame = spark.createDataFrame([(b"%03d" % a, b"%03d" % b) for a, b in links], "a binary, b binary").repartition(4)
+    top = {n: n for link in links for n in link}
+    for _ in top:
+        for a, b in links:
+            top[a] = top[b] = min(top[a], top[b])
+    for block in (1000, 7):
+        found = {int(r.key): int(r.root) for r in near_copies.components(frame, block).collect()}
+        looped = {a for a in top if all(a in link and link[0] == link[1] for link in links if a in link)}
+        assert {k: v for k, v in found.items() if k not in looped} == {k: v for k, v in top.items() if k not in looped}
