@@ -5,8 +5,8 @@ job commit puts ``_SUCCESS`` into it last. Readers take the newest version
 that holds ``_SUCCESS``, so a run stopped at any point leaves the previous
 complete version in place, and simply running again finishes the job. A
 version may carry a fingerprint of its inputs, which lets a rebuild be
-skipped when a complete version of the same inputs exists. Old versions stay
-until a retention job removes them.
+skipped when a complete version of the same inputs exists. Nothing here removes
+old versions: a reader may still be using one.
 """
 
 from __future__ import annotations

@@ -101,6 +101,16 @@ def test_box_filter_limit_and_sql(spark, sf01):
     assert "GreaterThanOrEqual(pickup_longitude,-74.083)" in plan
 
 
+def test_measurements(spark, data_dir):
+    sf001 = f"{data_dir}/sf0.001"
+    cases = jobs.strategy_benchmark(spark, sf001).collect()
+    assert {(r["case"], r["strategy"]) for r in cases} >= {("zone_sweep", "box"), ("zone_sweep", "grid")}
+    assert all(r["seconds"] > 0 and r["rows_read"] > 0 for r in cases)
+    factors = jobs.tune_level_factor(spark, sf001).collect()
+    assert sum(r["best"] for r in factors) == 1 and len({r["exact_rows"] for r in factors}) == 1
+    assert all(r["grid_rows"] >= r["exact_rows"] > 0 for r in factors)
+
+
 def test_served_rows_lie_in_their_boxes_and_equal_requests_agree(spark, data_dir):
     from collections import Counter, defaultdict
 
