@@ -21,8 +21,9 @@ SIMILARITY = 0.8
 #: Bands and samples a band. Ten bands of four find 99.5 % of the pairs at similarity 0.8, nearly all above.
 BANDS = (10, 4)
 #: For texts that share most of their words with many others but are no near-copies of them (a passage with a few
-#: words of their own): 94 % of the pairs at 0.8, 99.8 % at 0.85, and a twentieth of the chance meetings.
-SHARP_BANDS = (40, 12)
+#: words of their own). Their near-copies are found as surely as with BANDS: 99.5 % of the pairs at 0.8 and 99.9 % at
+#: 0.82, with a tenth of the chance meetings at 0.5.
+SHARP_BANDS = (47, 10)
 #: Turns of comparisons before SHARP_BANDS take over.
 SHARP_TURN = 2
 #: Two bits of each sample make a sketch. Texts whose sketches differ by this many standard deviations more than those of

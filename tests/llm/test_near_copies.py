@@ -92,6 +92,24 @@ def test_sketches_keep_near_copies_and_spare_others(spark):
     assert frame.where(near_copies.alike("base", "ten", count)).count() == 0
 
 
+def test_near_copies_in_a_family_that_shares_a_passage(spark):
+    """Made-up pairs of similarity 0.80 to 0.85 among 1200 texts with the same passage, all nearly as similar as the pairs."""
+    rng = random.Random(11)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, rows = words(200), []
+    for i in range(600):
+        shared = words(3)
+        rows += [(2 * i + k, " ".join(passage + shared + words(17 - i % 4 // 3)), "x") for k in (0, 1)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    same = near_copies.similarity(near_copies.shingle_weights(frame))
+    left, right = (frame.where(f"doc_id % 2 = {k}").selectExpr("doc_id div 2 AS pair", f"text AS text_{k}") for k in (0, 1))
+    scores = [r[0] for r in left.join(right, "pair").select(same("text_0", "text_1")).collect()]
+    assert 0.8 <= min(scores) and max(scores) <= 0.85
+    groups = {r.doc_id: (r.group_id, r.group_size) for r in near_copies.near_copy_groups(frame).collect()}
+    assert all(size <= 2 for _, size in groups.values())
+    assert sum(groups[2 * i] == groups[2 * i + 1] for i in range(600)) >= 0.99 * 600
+
+
 def test_connected_groups_beyond_one_block(spark):
     """A chain, a ring, a star and random links come out alike whether a task holds all links or a few at a time."""
     rng = random.Random(3)
