@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bytes of text in a bucket, on average.
@@ -17,18 +18,36 @@ BUCKET_BYTES = 16 << 20
 BROADCAST_BUCKETS = 200_000
 
 
+def with_places(documents: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The table and columns that tell all its rows apart, the same ones each time it is read.
+
+    A row of a stored Parquet table has its file and its place in it. Any other table is stored first, as its rows may
+    come in another order the next time.
+    """
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    try:
+        documents.select(*place)
+        # Rows made from a stored table, such as copies of its rows, share their origin's place.
+        if documents._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation":
+            return documents, place
+    except AnalysisException:
+        pass
+    return documents.withColumn("__row", F.monotonically_increasing_id()).checkpoint(), [F.col("__row")]
+
+
 def shuffle_into_shards(documents: DataFrame, shards: int = 16, seed: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Adds shard (from 0) and slot (place in the shard, from 0, without gaps) to every row, in shuffled order.
 
-    The shards' numbers of rows differ by one at most. The hash takes in the key and the whole text, so null keys and
-    repeated keys spread as well; rows that repeat both share a bucket, where a serial number tells them apart. Columns
-    of the same names in the input are replaced.
+    The shards' numbers of rows differ by one at most. The hash takes in the key, the whole text and the row's place
+    in the stored table, so copies of a row spread like any other rows. Columns of the same names in the input are
+    replaced.
     """
     columns = [c for c in documents.columns if c.lower() not in ("shard", "slot")]
+    documents, place = with_places(documents)
     size = F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(64).cast("long")
     total, rows = documents.agg(F.sum(size), F.count("*")).first()
     buckets = max(1, -(-(total or 0) // BUCKET_BYTES))
-    order = F.xxhash64(F.lit(seed), F.col(key).cast("string"), F.col(text))
+    order = F.xxhash64(F.lit(seed), F.col(key).cast("string"), F.col(text), *place)
     bucket = F.pmod(order, F.lit(buckets)).cast("int")
     # Where each bucket begins in the whole order follows from the buckets' counts.
     counts = documents.groupBy(bucket.alias("__bucket")).count().checkpoint()
@@ -54,10 +73,9 @@ def shuffle_into_shards(documents: DataFrame, shards: int = 16, seed: int = 0, k
     offsets = bucket_offsets(counts)
     if buckets <= BROADCAST_BUCKETS:
         offsets = F.broadcast(offsets)
-    place = F.col("__start") + F.col("__place")
     # Shard s takes the places from floor(s * rows / shards) on.
     begin = lambda s: F.floor(s * F.lit(rows) / F.lit(shards))
-    mixed = mixed.join(offsets, "__bucket").withColumn("__at", place)
+    mixed = mixed.join(offsets, "__bucket").withColumn("__at", F.col("__start") + F.col("__place"))
     guess = F.least(F.floor(F.col("__at") * shards / F.lit(max(rows, 1))), F.lit(shards - 1))
     shard = F.when((guess < shards - 1) & (F.col("__at") >= begin(guess + 1)), guess + 1).otherwise(guess)
     mixed = mixed.withColumn("shard", shard.cast("int"))

@@ -84,6 +84,19 @@ def test_shards_hold_every_row_once(spark, monkeypatch):
     assert sharding.shuffle_into_shards(frame.limit(0)).count() == 0
 
 
+def test_copies_of_a_row_spread_over_the_shards(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sharding, "BUCKET_BYTES", 5_000)
+    copies = spark.range(0, 2000, 1, 3).select(F.lit(1).alias("doc_id"), F.lit("the same text").alias("text"))
+    others = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("another text").alias("text"))
+    others.union(copies).write.parquet(f"{tmp_path}/both")
+    repeated = copies.limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(2000)))).drop("n").union(others)
+    for frame in (spark.read.parquet(f"{tmp_path}/both"), repeated):
+        rows = sharding.shuffle_into_shards(frame, 8).collect()
+        assert sorted((r.shard, r.slot) for r in rows) == [(s, n) for s in range(8) for n in range(500)]
+        found = Counter(r.shard for r in rows if r.text == "the same text")
+        assert len(found) == 8 and min(found.values()) > 180 and max(found.values()) < 320
+
+
 def test_mixture_reaches_target_shares(spark):
     frame = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("same size").alias("text"), F.when(F.col("id") % 10 > 0, "a").alias("source"))
     mixed = mixing.mix_sources(frame, weights={"a": 1.0, "": 3.0}).groupBy("source").count().collect()
