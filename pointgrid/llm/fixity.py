@@ -13,14 +13,16 @@ from pyspark.sql import Window
 
 #: Every record begins with this line; records are told apart by it, so a large file is read by many tasks.
 VERSION_LINE = "WARC/1.0\r\n"
+#: Reads local files without their checksum files, which would end the audit at the first damaged byte.
+UNCHECKED = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 #: Bytes of a lowest range, and ranges under a node.
 RANGE_BYTES, FAN_OUT = 1 << 16, 16
 
 
 def write_warc(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", body: str = "html") -> None:
-    """Writes pages as compressed WARC files in folders archive=N, one for each partition of the table, ordered by key.
+    """Writes pages as WARC files in folders archive=N, one for each partition of the table, ordered by key.
 
-    A null key, address or body is written as an empty one.
+    The files aren't compressed: a damaged byte then spoils one record, not all that follow. A null key, address or body is written as an empty one.
     """
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     digest = F.md5(F.concat_ws("\n", text(key), text(url)).cast("binary"))
@@ -32,15 +34,15 @@ def write_warc(pages: DataFrame, path: str, key: str = "page_id", url: str = "ur
     rows = pages.select(F.spark_partition_id().alias("archive"), F.col(key).alias("__key"), record.alias("value"))
     # Two line ends close a record, as the format asks.
     rows = rows.sortWithinPartitions("archive", "__key", "value").drop("__key")
-    rows.write.partitionBy("archive").options(lineSep="\r\n\r\n", compression="gzip").text(path)
+    rows.write.partitionBy("archive").options(lineSep="\r\n\r\n", compression="none").text(path)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """(archive, offset, size, sha256) of the records of WARC files that `write_warc` wrote.
 
-    Offsets are bytes of the unpacked file. Records are hashed where they are read, and only their hashes move on.
+    Offsets are bytes of the file. Records are hashed where they are read, and only their hashes move on.
     """
-    lines = spark.read.option("lineSep", VERSION_LINE).text(path)
+    lines = spark.read.options(lineSep=VERSION_LINE, **UNCHECKED).text(path)
     lines = lines.select("archive", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), F.octet_length("value").alias("size"), F.sha2(F.col("value").cast("binary"), 256).alias("sha256"))
     # Only lengths are summed in order, one archive's in a task; each line is followed by the next record's version line.
     before = Window.partitionBy("archive").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,10 +75,11 @@ def _differing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
-    """The records (archive, offset) in which two replicas differ: status altered, missing or extra, and both hashes.
+    """The records (archive, offset) in which two replicas differ: status altered, missing, extra or moved, and both hashes.
 
-    Both tables have archive, offset and sha256, as `read_warc` gives them. `missing` is what only the primary has. Equal replicas and
-    two empty tables give no rows.
+    Both tables have archive, offset and sha256, as `read_warc` gives them. `missing` is what only the primary has.
+    `moved` records are whole but at another offset, as after a lost byte; theirs is the primary's offset. Equal replicas
+    and two empty tables give no rows.
     """
     trees = merkle_levels(primary), merkle_levels(replica)
     height = max(map(len, trees))
@@ -94,5 +97,13 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     for records in (primary, replica):
         rows = records.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(suspects, ["archive", "node"], "left_semi")
         found.append(rows.select("archive", "offset", F.col("sha256").alias("hash")))
-    status = F.when(F.col("hash_right").isNull(), "missing").when(F.col("hash_left").isNull(), "extra").otherwise("altered")
-    return _differing(*found, ["archive", "offset"]).select("archive", "offset", status.alias("status"), F.col("hash_left").alias("primary_sha256"), F.col("hash_right").alias("replica_sha256"))
+    differing = _differing(*found, ["archive", "offset"]).checkpoint()
+    same = Window.partitionBy("archive", "hash").orderBy("offset")
+    sides = [differing.where(F.col(h).isNotNull()).select("archive", "offset", F.col(h).alias("hash")).withColumn("nth", F.row_number().over(same)) for h in ("hash_left", "hash_right")]
+    rows = sides[0].join(sides[1].withColumnRenamed("offset", "replica_offset"), ["archive", "hash", "nth"], "full_outer")
+    left, right = (F.when(F.col(c).isNotNull(), F.col("hash")) for c in ("offset", "replica_offset"))
+    moved = F.col("offset").isNotNull() & F.col("replica_offset").isNotNull()
+    rows = rows.select("archive", F.coalesce("offset", "replica_offset").alias("offset"), moved.alias("moved"), left.alias("left"), right.alias("right"))
+    rows = rows.groupBy("archive", "offset", "moved").agg(F.max("left").alias("primary_sha256"), F.max("right").alias("replica_sha256"))
+    status = F.when(F.col("moved"), "moved").when(F.col("replica_sha256").isNull(), "missing").when(F.col("primary_sha256").isNull(), "extra").otherwise("altered")
+    return rows.select("archive", "offset", status.alias("status"), "primary_sha256", "replica_sha256")

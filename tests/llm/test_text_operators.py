@@ -157,3 +157,35 @@ def test_audit_finds_altered_records(spark, tmp_path):
     others = first.exceptAll(second).collect()
     assert [(r.archive, r.offset, r.sha256) for r in others] == [(found[0].archive, found[0].offset, found[0].primary_sha256)]
     assert fixity.audit(first, first).count() == 0
+
+
+def test_audit_locates_damage_in_stored_files(spark, tmp_path):
+    pages = spark.range(0, 400, 1, 2).select(F.col("id").alias("page_id"), F.lit("http://x.example/").alias("url"), F.repeat(F.lit("é<p>"), 300).alias("html"))
+    for replica in "ab":
+        fixity.write_warc(pages, f"{tmp_path}/{replica}")
+    records = fixity.read_warc(spark, f"{tmp_path}/a").orderBy("archive", "offset").collect()
+    # Two bytes are flipped in the first stored file, and one is lost from the second; all on purpose.
+    places = {a: [r.offset for r in records if r.archive == a] for a in (0, 1)}
+    files = [next((tmp_path / "b" / f"archive={a}").glob("part-*")) for a in (0, 1)]
+    first, second = (bytearray(f.read_bytes()) for f in files)
+    for record in (20, 150):
+        first[places[0][record] + 500] ^= 0xFF
+    del second[places[1][190] + 500]
+    for file, data in zip(files, (first, second)):
+        file.write_bytes(data)
+    found = fixity.audit(*(fixity.read_warc(spark, f"{tmp_path}/{x}") for x in "ab")).collect()
+    altered = {(0, places[0][20]), (0, places[0][150]), (1, places[1][190])}
+    assert {(r.archive, r.offset) for r in found if r.status == "altered"} == altered
+    assert {(r.archive, r.offset) for r in found if r.status == "moved"} == {(1, x) for x in places[1][191:]}
+    assert len(found) == 3 + 9
+
+
+def test_records_of_a_file_that_many_tasks_read(spark, tmp_path):
+    pages = spark.range(0, 300, 1, 1).select(F.col("id").alias("page_id"), F.lit("http://x.example/").alias("url"), F.repeat(F.lit("<p>"), F.col("id").cast("int")).alias("html"))
+    fixity.write_warc(pages, f"{tmp_path}/a")
+    whole = fixity.read_warc(spark, f"{tmp_path}/a").orderBy("offset").collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1777")
+    try:
+        assert fixity.read_warc(spark, f"{tmp_path}/a").orderBy("offset").collect() == whole
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
