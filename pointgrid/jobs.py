@@ -496,7 +496,7 @@ def stream_serve_requests(spark: SparkSession, src_dir: str, seed: int = 0) -> D
     from pointgrid.streaming import trips as st
 
     p = Project(spark, src_dir)
-    sink, ckpt = _stream_dirs(p, "serve_requests", REQUESTS, seed, p.fingerprint(ZONES))
+    sink, ckpt = _stream_dirs(p, "serve_requests", REQUESTS, seed, p.fingerprint(ZONES), p.fingerprint(TRIPS))
     pt, it, zt, lv = p.point_table(), p.index_table(), p.zone_table(), p.levels()
 
     def answer(batch: DataFrame) -> DataFrame:

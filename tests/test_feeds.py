@@ -19,6 +19,16 @@ def test_stream_goes_on_when_the_feed_grows(spark, data_dir, tmp_path):
         assert found.count() == wanted.count() and found.exceptAll(wanted.select(found.columns)).isEmpty()
 
 
+def test_served_requests_follow_the_trips(spark, data_dir, tmp_path):
+    for name in ("yellow_trips", "taxi_zones", "geo_requests"):
+        table = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        (table.limit(20) if name == "geo_requests" else table).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = jobs.stream_serve_requests(spark, str(tmp_path)).count()
+    trips = spark.read.parquet(f"{data_dir}/sf0.001/yellow_trips.parquet")
+    trips.coalesce(1).write.mode("append").parquet(f"{tmp_path}/yellow_trips.parquet")
+    assert jobs.stream_serve_requests(spark, str(tmp_path)).count() > before > 0
+
+
 def test_zone_file_as_published(spark, tmp_path):
     path = tmp_path / "zones.csv"
     path.write_text('OBJECTID,Shape_Leng,the_geom,Shape_Area,zone,LocationID,borough\n1,0.5,"MULTIPOLYGON (((0 0,\n1 1)))",0.25,"A ""quoted"" zone",7,North\n')
