@@ -1,16 +1,30 @@
-"""Runnable text jobs over a folder of source tables (documents, labels, benchmark, pages).
+"""Runnable text jobs over a folder of source tables (documents, labels, benchmark, pages, embeddings).
 
 Every job takes a Spark session and the folder and returns a DataFrame over the whole table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointgrid.llm import contamination, mixing, near_copies, quality, rules, sharding, tokens, toxicity, urls
+from pointgrid.llm import (
+    contamination,
+    filter_audit,
+    fingerprints,
+    mixing,
+    near_copies,
+    quality,
+    rules,
+    sharding,
+    tokens,
+    toxicity,
+    urls,
+    vector_codes,
+)
 
 
 def _read(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
@@ -79,3 +93,22 @@ def url_verdicts(spark: SparkSession, src_dir: str) -> DataFrame:
     """Whether every page's address is allowed or blocked, and by which rule."""
     judged = urls.judge_urls(_read(spark, src_dir, "pages").select("page_id", "url"), urls.fit_urls())
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def filter_interactions(spark: SparkSession, src_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they can be applied."""
+    return filter_audit.audit_filters(_read(spark, src_dir, "documents"), _read(spark, src_dir, "labels"))
+
+
+def embedding_codes(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Every embedding as 16 codebook entries, with its error and that of its label."""
+    vectors = vector_codes.usable_vectors(_read(spark, src_dir, "embeddings").select("vec_id", "embedding", "label"))
+    books = vector_codes.fit_codebooks(vectors)
+    coded = vector_codes.encode_vectors(vectors, books).drop("embedding").checkpoint()
+    digest = hashlib.sha256(vector_codes.entry_list(books).encode()).hexdigest()
+    return vector_codes.with_label_errors(coded).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The fingerprint of every document, and how far an edit of half its text or another document is from it."""
+    return fingerprints.edit_response(_read(spark, src_dir, "documents"))
