@@ -37,8 +37,10 @@ def repeated_texts(documents: DataFrame) -> DataFrame:
     Only texts whose hash occurs more than once are moved. They are looked up among the first ids of each text, so a
     text with a million copies takes a million lookups and not their square.
     """
-    shared = documents.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash").checkpoint()
-    copies = documents.join(F.broadcast(shared) if shared.count() <= BROADCAST_HASHES else shared, "hash")
+    shared = documents.groupBy(F.col("hash").alias("shared")).agg(F.count("*").alias("n")).where("n > 1").select("shared").checkpoint()
+    shared = F.broadcast(shared) if shared.count() <= BROADCAST_HASHES else shared
+    # The hash is taken from the shared side; else Spark would look up all texts first and then drop the single ones.
+    copies = documents.join(shared, documents["hash"] == shared["shared"]).drop("hash").withColumnRenamed("shared", "hash")
     # Grouped by the text alone: the join then deals both sides out anew, and Spark can split a text with many copies.
     first = copies.groupBy(F.col("text").alias("first_text")).agg(F.min("id").alias("first_id")).withColumn("first_hash", F.xxhash64("first_text"))
     earlier = (F.col("hash") == F.col("first_hash")) & (F.col("text") == F.col("first_text")) & (F.col("first_id") < F.col("id"))
