@@ -27,45 +27,49 @@ DIGITS = 4
 TERM_WORDS = 1
 
 _TERM_BITS = np.uint64(44)
+_COUNT_BITS = np.uint64(20)
+#: A word weighs at most as much as so many occurrences.
+_MOST = (1 << 20) - 1
 _LEAST = -(1 << 63)
 
 
-def uniform(terms: np.ndarray, stream: int) -> np.ndarray:
-    """A number between 0 and 1 for each term, the same wherever the term occurs; every stream has its own."""
-    return ((texts.mixed(terms + np.uint64(stream * 0x9E3779B97F4A7C15 & (1 << 64) - 1)) >> np.uint64(12)) + 0.5) * 2.0**-52
+def uniform(bits: np.ndarray, shift: int) -> np.ndarray:
+    """24 of the bits as a number between 0 and 1."""
+    return ((bits >> np.uint64(shift) & np.uint64(0xFFFFFF)).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-24)
 
 
-def draw(terms: np.ndarray, weights: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rank and identity that sample `number` gives to weighted terms; a document's sample is its term of least rank.
+def draw(terms: np.ndarray, log_weights: np.ndarray, number: int) -> np.ndarray:
+    """What sample `number` makes of each weighted term: its rank, and in the low 16 bits its identity.
 
-    r and c are gamma distributed, b is uniform. The weight is rounded down to a step of the grid that r and b make, so
-    that slightly different weights mostly give the same step, and a term is chosen in proportion to its weight.
+    The term of least rank is a document's sample. All chance follows from a hash of term and number. r and c are gamma
+    distributed, b is uniform. The weight is rounded down to a step of the grid that r and b make, so that slightly
+    different weights mostly give the same step, and a term is chosen in proportion to its weight.
     """
-    u = [uniform(terms, 5 * number + i) for i in range(5)]
-    r, c = -np.log(u[0] * u[1]), -np.log(u[2] * u[3])
-    step = np.floor(np.log(weights) / r + u[4])
-    rank = np.log(c) - r * (step - u[4] + 1)
-    return rank, texts.mixed(terms + step.astype(np.int64).astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+    first = texts.mixed(terms + np.uint64((2 * number + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+    second = first * np.uint64(0xD1342543DE82EF95)
+    second ^= second >> np.uint64(31)
+    r = -np.log(uniform(first, 40) * uniform(first, 16))
+    b = (first & np.uint64(0xFFFF)).astype(np.float32) * np.float32(2.0**-16)
+    step = np.floor(log_weights / r + b)
+    rank = np.log(-np.log(uniform(second, 40) * uniform(second, 16))) - r * (step - b + 1)
+    identity = (second ^ step.astype(np.int64).astype(np.uint64) * np.uint64(0xA0761D6478BD642F)) >> np.uint64(48)
+    # Ranks lie between -70 and 10.
+    return ((rank + np.float32(80)).astype(np.float64) * 2.0**32).astype(np.uint64) << np.uint64(16) | identity
 
 
 def fingerprint_samples(column: pa.Array) -> np.ndarray:
     """The samples of every text, one line each; texts without words (also null) have zeros."""
-    out, first = np.zeros((len(column), SAMPLES), np.uint16), 0
+    out = np.zeros((len(column), SAMPLES), np.uint16)
     for chunk in texts.chunks(column):
         packed, counts = shingles(chunk, TERM_WORDS)
         if len(packed):
             rows = (packed >> _TERM_BITS).astype(np.int64)
             heads = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
             # A word that is as frequent in several texts gets the same rank in each, so it is worked out once.
-            bags = np.stack([packed & np.uint64((1 << 44) - 1), counts.astype(np.uint64)], axis=1)
-            keys, at = np.unique(bags[:, 0] << np.uint64(20) | np.minimum(bags[:, 1], np.uint64((1 << 20) - 1)), return_inverse=True)
-            terms, weights = keys >> np.uint64(20), (keys & np.uint64((1 << 20) - 1)).astype(float)
+            keys, at = np.unique(packed << _COUNT_BITS | np.minimum(counts, _MOST).astype(np.uint64), return_inverse=True)
+            terms, log_weights = keys >> _COUNT_BITS, np.log(keys & np.uint64(_MOST)).astype(np.float32)
             for k in range(SAMPLES):
-                rank, identity = draw(terms, weights, k)
-                order = np.argsort(rank)
-                place = np.empty(len(order), np.int32)
-                place[order] = np.arange(len(order), dtype=np.int32)
-                out[chunk.first_row + rows[heads], k] = identity[order[np.minimum.reduceat(place[at], heads)]] >> np.uint64(48)
+                out[chunk.first_row + rows[heads], k] = np.minimum.reduceat(draw(terms, log_weights, k)[at], heads).astype(np.uint16)
     return out
 
 
