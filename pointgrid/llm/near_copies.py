@@ -20,18 +20,20 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Bands and samples a band. Ten bands of four find 99.5 % of the pairs at similarity 0.8, nearly all above.
 BANDS = (10, 4)
-#: For texts that share most of their words with many others but are no near-copies of them (a passage with a few
-#: words of their own). Their near-copies are found as surely as with BANDS: 99.5 % of the pairs at 0.8 and 99.9 % at
-#: 0.82, with a tenth of the chance meetings at 0.5.
-SHARP_BANDS = (47, 10)
-#: Turns of comparisons before SHARP_BANDS take over.
-SHARP_TURN = 2
+#: Turns of comparisons within the bands' buckets; what they leave undecided is compared by rare shingles.
+BAND_TURNS = 2
+#: The part of two near-copies' total weight that they share at least, a little less for rounding.
+SHARED_PART = SIMILARITY / (1 + SIMILARITY) * (1 - 1e-9)
+#: Texts whose total weights differ by less than this factor are in one class when rare shingles are matched.
+WEIGHT_STEP = 1.03
 #: Two bits of each sample make a sketch. Texts whose sketches differ by this many standard deviations more than those of
 #: near-copies at SIMILARITY do on average aren't compared; that leaves out about one such pair in 20,000.
 SKETCH_DEVIATIONS = 4
 #: Shingles in fewer than this share of the documents all have the greatest weight, so the table of frequent shingles
 #: has at most (shingles of a mean text / COMMON_SHARE) entries however many documents there are.
 COMMON_SHARE = 0.01
+#: Distinct shingles of texts that a task gathers before it sums them up.
+GATHERED = 1 << 20
 #: Short rows (keys, buckets, links) in a partition of a stored table; a table in one partition needs no shuffles.
 SMALL_ROWS = 500_000
 #: Texts of this many bytes together are sent to every task instead of being joined by a shuffle.
@@ -88,26 +90,66 @@ class ShingleWeights:
         return weights
 
 
-def shingle_weights(documents: DataFrame, text: str = "text") -> ShingleWeights:
-    """Counts in how many documents each shingle occurs, over all documents.
+def likely_common(documents: DataFrame, text: str = "text") -> tuple[np.ndarray, int]:
+    """Shingles that may occur in COMMON_SHARE of the documents, none of those that do left out, and the number of documents.
 
-    A batch of rows passes on only the shingles of at least two of its texts and of a quarter of COMMON_SHARE of them.
-    A shingle's share is so underestimated by that quarter at most (or one text a batch), and rare ones cost nothing.
+    A task forgets shingles once they can't occur in a quarter of that share of the texts it has read, which bounds its
+    memory whatever it reads. It passes on those in a quarter of the share; half the share must come together over all
+    tasks. So there are at most (shingles of a mean text / half of COMMON_SHARE) of them.
     """
+    least = COMMON_SHARE / 4
 
     def run(batches):
+        known, counts, missed = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        parts, gathered, read, before = [], 0, 0, 0
+
+        def merged():
+            ids, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
+            at = np.minimum(np.searchsorted(ids, known), max(len(ids) - 1, 0))
+            again = ids[at] == known if len(ids) else np.zeros(len(known), bool)
+            counts[again] += n[at[again]]
+            n[at[again]] = 0
+            late = int(least * before)
+            new = (n > 0) & (n + late > least * read)
+            stay = counts + missed > least * read
+            order = np.argsort(np.append(known[stay], ids[new]))
+            return [np.append(a[stay], b)[order] for a, b in ((known, ids[new]), (counts, n[new]), (missed, np.full(new.sum(), late)))]
+
         for batch in batches:
-            ids = [shingles(chunk)[0] & _HASH_MASK for chunk in texts.chunks(batch.column(0))]
-            found, counts = np.unique(np.concatenate(ids) if ids else np.zeros(0, np.uint64), return_counts=True)
-            many = counts >= max(2, np.ceil(batch.num_rows * COMMON_SHARE / 4))
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(found[many].astype(np.int64), -1)), pa.array(np.append(counts[many], batch.num_rows))], names=["shingle", "n"])
+            for chunk in texts.chunks(batch.column(0)):
+                parts.append(shingles(chunk)[0] & _HASH_MASK)
+                read, gathered = read + chunk.rows, gathered + len(parts[-1])
+                if gathered >= GATHERED:
+                    known, counts, missed = merged()
+                    parts, gathered, before = [], 0, read
+        known, counts, missed = merged()
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(known.astype(np.int64), -1)), pa.array(np.append(counts, read))], names=["shingle", "n"])
 
-    counted = documents.select(text).mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     # Row -1 holds the number of documents.
-    counted = counted.checkpoint()
+    counted = documents.select(text).mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint()
     documents_row = counted.where("shingle = -1").first()
     total = documents_row["n"] if documents_row else 0
-    common = counted.where((F.col("shingle") >= 0) & (F.col("n") >= COMMON_SHARE * total)).toArrow()
+    likely = counted.where((F.col("shingle") >= 0) & (F.col("n") >= COMMON_SHARE / 2 * total)).select("shingle").toArrow()
+    return np.sort(likely["shingle"].to_numpy().astype(np.uint64)), total
+
+
+def shingle_weights(documents: DataFrame, text: str = "text") -> ShingleWeights:
+    """Counts in how many documents each frequent shingle occurs: exactly, over all documents, however they are partitioned."""
+    likely, total = likely_common(documents, text)
+    if not len(likely):
+        return ShingleWeights(likely, np.zeros(0))
+
+    def run(batches):
+        counts = np.zeros(len(likely), np.int64)
+        for batch in batches:
+            for chunk in texts.chunks(batch.column(0)):
+                ids = shingles(chunk)[0] & _HASH_MASK
+                at = np.minimum(np.searchsorted(likely, ids), len(likely) - 1)
+                counts += np.bincount(at[likely[at] == ids], minlength=len(likely))
+        yield pa.RecordBatch.from_arrays([pa.array(likely[counts > 0].astype(np.int64)), pa.array(counts[counts > 0])], names=["shingle", "n"])
+
+    counted = documents.select(text).mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    common = counted.where(F.col("n") >= COMMON_SHARE * total).toArrow()
     return ShingleWeights(common["shingle"].to_numpy(), common["n"].to_numpy() / max(total, 1))
 
 
@@ -234,11 +276,10 @@ def shared_buckets(texts_by_key: DataFrame, weights: ShingleWeights, bands: tupl
 def near_copy_roots(documents: DataFrame, text: str = "text") -> DataFrame:
     """(key, root) of the texts that are near-copies of a different text: the root is the least key of the connected group.
 
-    Texts that agree on a band share a bucket. In every turn a few heads of each bucket are compared with the others,
-    the most central texts first. A text that is already connected to a head needs no comparison with it, and a bucket
-    is done once the texts that weren't heads yet are all connected. So large groups take a few comparisons for each
-    text instead of all pairs. What two turns leave over goes into narrower buckets, from SHARP_BANDS. Only texts with
-    similar sketches are compared word by word.
+    Texts that agree on a band share a bucket. In two turns, one or two heads of each bucket are compared with the
+    others, the most central texts first, which connects nearly all near-copies. A text that is already connected to a
+    head needs no comparison with it. What is left are buckets of texts that share much but not enough, such as a long
+    passage; `rare_links` tells their near-copies from the rest without comparing all with all.
     """
     weights = shingle_weights(documents, text)
     keyed = documents.select(text_key(text).alias("key"), F.col(text).alias("text")).where("key is not null")
@@ -248,19 +289,13 @@ def near_copy_roots(documents: DataFrame, text: str = "text") -> DataFrame:
     compared = keyed.join(waiting.select("key").distinct(), "key").groupBy("key").agg(F.first("text").alias("text")).checkpoint()
     text_bytes = compared.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     compared = compared.coalesce(max(documents.sparkSession.sparkContext.defaultParallelism, text_bytes // BROADCAST_BYTES))
-    same = similarity(weights)
-    roots, turn, drawn = waiting.select("key", "root").limit(0), 0, BANDS[0] * BANDS[1]
-    while not waiting.isEmpty():
-        heads = compact(bucket_heads(waiting, turn).checkpoint())
-        pairs = waiting.join(heads, "bucket").where(F.col("root") != F.col("head_root")).where(alike("sketch", "head_sketch", drawn))
-        # Two heads meet twice, and texts may share several buckets; each pair is compared once.
-        pairs = pairs.groupBy(F.least("key", "head"), F.greatest("key", "head")).agg(F.max(F.struct("head", "key")).alias("pair")).select("pair.*")
-        head_texts = compared.join(heads.select(F.col("head").alias("key")).distinct(), "key").toDF("head", "head_text").checkpoint()
-        if (head_texts.agg(F.sum(F.octet_length("head_text"))).first()[0] or 0) <= BROADCAST_BYTES:
-            # The other texts then needn't be sent to the heads, once for each pair.
-            head_texts = F.broadcast(head_texts)
-        found = pairs.join(compared, "key").join(head_texts, "head").where(same("text", "head_text") >= SIMILARITY)
-        found = found.select("key", "head").checkpoint()
+    roots = waiting.select("key", "root").limit(0)
+    for turn in range(BAND_TURNS):
+        if waiting.isEmpty():
+            return roots
+        heads = compact(bucket_heads(waiting, turn + 1).checkpoint())
+        pairs = waiting.join(heads, "bucket").where(F.col("root") != F.col("head_root")).where(alike("sketch", "head_sketch", BANDS[0] * BANDS[1]))
+        found = near_pairs(pairs, compared, weights)
         waiting = waiting.join(heads.select("bucket", F.col("head").alias("key")), ["bucket", "key"], "left_anti")
         if not found.isEmpty():
             roots = components(roots.union(found).toDF("a", "b")).checkpoint()
@@ -268,35 +303,108 @@ def near_copy_roots(documents: DataFrame, text: str = "text") -> DataFrame:
             waiting = waiting.drop("root", "size").join(roots.join(sizes, "root"), "key", "left")
             waiting = waiting.withColumns({"root": F.coalesce("root", "key"), "size": F.coalesce("size", F.lit(1))})
         waiting = open_buckets(waiting)
-        turn += 1
-        if turn == SHARP_TURN and not waiting.isEmpty():
-            stubborn = compared.join(waiting.select("key", "root", "size").distinct(), "key")
-            waiting = open_buckets(shared_buckets(stubborn, weights, SHARP_BANDS))
-            drawn = SHARP_BANDS[0] * SHARP_BANDS[1]
-    return roots
+    return roots if waiting.isEmpty() else rare_links(compared.join(waiting.select("key").distinct(), "key"), roots, weights)
 
 
-def bucket_heads(waiting: DataFrame, turn: int) -> DataFrame:
-    """(bucket, head, head_root, head_sketch): the texts of each bucket that a turn compares with the others.
+def near_pairs(pairs: DataFrame, compared: DataFrame, weights: ShingleWeights) -> DataFrame:
+    """The (key, head) pairs whose texts are near-copies; a pair that comes more than once is compared once."""
+    pairs = pairs.groupBy(F.least("key", "head"), F.greatest("key", "head")).agg(F.max(F.struct("head", "key")).alias("pair")).select("pair.*").checkpoint()
+    head_texts = compared.join(pairs.select(F.col("head").alias("key")).distinct(), "key").toDF("head", "head_text").checkpoint()
+    if (head_texts.agg(F.sum(F.octet_length("head_text"))).first()[0] or 0) <= BROADCAST_BYTES:
+        # The other texts then needn't be sent to the heads, once for each pair.
+        head_texts = F.broadcast(head_texts)
+    near = similarity(weights)("text", "head_text") >= SIMILARITY
+    return pairs.join(compared, "key").join(head_texts, "head").where(near).select("key", "head").checkpoint()
 
-    The first turns take one or two. Later ones take ever more, from different connected groups and small groups first,
-    but none from the bucket's largest group: whatever could link to it has its turn as a head. So the number of turns
-    grows with the logarithm of a bucket's size.
-    """
-    groups, parts = (turn + 1, 1) if turn < SHARP_TURN else (8 ** (turn - 1), 16 ** (turn - SHARP_TURN))
-    slots = [F.pmod(F.xxhash64(c), F.lit(min(n, 1 << 40))).alias(f"{c}_slot") for c, n in (("root", groups), ("key", parts))]
-    if turn >= SHARP_TURN:
-        waiting = waiting.where("root != main_root")
-    heads = waiting.groupBy("bucket", *slots).agg(F.max(F.struct(-F.col("size"), "mates", "key", "root", "sketch")).alias("head"))
+
+def bucket_heads(waiting: DataFrame, groups: int) -> DataFrame:
+    """(bucket, head, head_root, head_sketch): up to `groups` texts of each bucket, from different connected groups, small ones first."""
+    slot = F.pmod(F.xxhash64("root"), F.lit(groups)).alias("slot")
+    heads = waiting.groupBy("bucket", slot).agg(F.max(F.struct(-F.col("size"), "mates", "key", "root", "sketch")).alias("head"))
     return heads.select("bucket", F.col("head.key").alias("head"), F.col("head.root").alias("head_root"), F.col("head.sketch").alias("head_sketch"))
 
 
 def open_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets whose texts aren't all in one connected group yet, with the root of the largest group."""
-    members = compact(members.drop("main_root").checkpoint())
-    roots = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.max(F.struct("size", "root")).alias("main"))
-    roots = roots.where("least != most").select("bucket", F.col("main.root").alias("main_root"))
-    return compact(members.join(roots, "bucket").checkpoint())
+    """The members of the buckets whose texts aren't all in one connected group yet."""
+    members = compact(members.checkpoint())
+    roots = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+    return compact(members.join(roots.where("least != most").select("bucket"), "bucket").checkpoint())
+
+
+def weighted_shingles(weights: ShingleWeights):
+    """A Column function from text to its total weight and its shingles with their weights."""
+
+    @F.arrow_udf("struct<total: double, shingles: array<struct<shingle: long, weight: double>>>")
+    def weighed(column: pa.Array) -> pa.Array:
+        totals, sizes, ids, parts = [], [], [np.zeros(0, np.int64)], [np.zeros(0)]
+        for chunk in texts.chunks(column):
+            packed, counts = shingles(chunk)
+            own, rows = weights(packed, counts), (packed >> _HASH_BITS).astype(np.int64)
+            totals.append(np.bincount(rows, own, minlength=chunk.rows))
+            sizes.append(np.bincount(rows, minlength=chunk.rows))
+            ids.append((packed & _HASH_MASK).astype(np.int64))
+            parts.append(own)
+        entries = pa.StructArray.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(parts))], names=["shingle", "weight"])
+        ends = np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes]))).astype(np.int32)
+        return pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0), *totals])), pa.ListArray.from_arrays(ends, entries)], names=["total", "shingles"])
+
+    return weighed
+
+
+def rare_buckets(undecided: DataFrame, weights: ShingleWeights) -> tuple[DataFrame, DataFrame]:
+    """(bucket, key, rest, total) rows of two kinds: any near-copies meet in a bucket, the lighter as `seeker`, the other as `target`.
+
+    Shingles are ordered from the rarest among these texts to the most frequent. Near-copies of weights a and b share at
+    least SIMILARITY / (1 + SIMILARITY) of a + b. So much must each text still weigh from the rarest shingle on that both
+    have (`rest`): if they are equally heavy, that shingle lies in the rarest ninth of both. Texts with that much of their
+    own never meet, however long the passage they share. A bucket is such a shingle and a class of weights for each side.
+    """
+    rows = undecided.select("key", weighted_shingles(weights)("text").alias("w")).select("key", "w.total", F.inline("w.shingles"))
+    spread = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    on = Window.partitionBy("key").orderBy(F.desc("n"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.join(spread, "shingle").withColumn("rest", F.sum("weight").over(on)).where(F.col("rest") >= SHARED_PART * (1 + SIMILARITY) * F.col("total"))
+    level = lambda weight: F.floor(F.log(weight) / F.log(F.lit(WEIGHT_STEP)))
+    # The heaviest text that this one can be a near-copy of if they share nothing before this shingle.
+    heaviest = F.col("rest") / SHARED_PART - F.col("total")
+    placed = placed.withColumns({"own": level(F.col("total")), "least": level(SIMILARITY * (1 - 1e-9) * F.col("total")), "most": level(heaviest)}).checkpoint()
+    bucket = lambda light, heavy: F.xxhash64("shingle", light, heavy).alias("bucket")
+    seekers = placed.where(heaviest >= F.col("total")).select("*", F.explode(F.sequence("own", "most")).alias("other"))
+    targets = placed.where("most >= least").select("*", F.explode(F.sequence("least", F.least("own", "most"))).alias("other"))
+    return seekers.select(bucket("own", "other"), "key", "rest", "total"), targets.select(bucket("other", "own"), "key", "rest", "total")
+
+
+def in_turns(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Adds the turn in which each (bucket, key) row is first compared: of every connected group a few come in turn 0, then ever more."""
+    rows = rows.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    sizes = rows.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    place = F.col("n") * F.pmod(F.xxhash64("bucket", "key"), F.lit(1 << 30)) / (1 << 30)
+    return rows.join(sizes, ["bucket", "root"]).withColumn("turn", F.floor(F.log(1 + place) / F.log(F.lit(4)))).drop("n")
+
+
+def rare_links(undecided: DataFrame, roots: DataFrame, weights: ShingleWeights) -> DataFrame:
+    """`roots` with all near-copies among the undecided texts (key, text) connected.
+
+    The texts of a bucket that belong to different connected groups are compared in turns, a few of each group first. So
+    a text that is a near-copy of much of a large group joins it after a few comparisons, and needs no more with it.
+    """
+    undecided = undecided.checkpoint()
+    seekers, targets = (in_turns(rows, roots).checkpoint() for rows in rare_buckets(undecided, weights))
+    both = seekers.select("bucket", "root").union(targets.select("bucket", "root")).groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+    several = both.where("least != most").select("bucket").checkpoint()
+    seekers, targets = (compact(rows.drop("root").join(several, "bucket").checkpoint()) for rows in (seekers, targets))
+    names = ["bucket", "head", "head_rest", "head_total", "head_turn", "head_root"]
+    last = targets.select("turn").union(seekers.select("turn")).agg(F.max("turn")).first()[0]
+    for turn in range(-1 if last is None else last + 1):
+        seeking, sought = (
+            rows.where(F.col("turn") <= turn).join(roots, "key", "left").select("bucket", "key", "rest", "total", "turn", F.coalesce("root", "key").alias("root"))
+            for rows in (seekers, targets)
+        )
+        close = F.least("rest", "head_rest") >= SHARED_PART * (F.col("total") + F.col("head_total"))
+        now = (F.greatest("turn", "head_turn") == turn) & (F.col("root") != F.col("head_root"))
+        found = near_pairs(seeking.join(sought.toDF(*names), "bucket").where(now & close), undecided, weights)
+        if not found.isEmpty():
+            roots = components(roots.union(found).toDF("a", "b")).checkpoint()
+    return roots
 
 
 def stars(links: DataFrame, block: int) -> DataFrame:

@@ -85,9 +85,9 @@ def test_sketches_keep_near_copies_and_spare_others(spark):
         rows.append((i, " ".join(base), " ".join(one), " ".join(ten)))
     frame = spark.createDataFrame(rows, "id long, base string, one string, ten string")
     weights = near_copies.shingle_weights(frame, "base")
-    drawn = near_copies.band_hashes(weights, *near_copies.SHARP_BANDS)
+    count = 470
+    drawn = near_copies.band_hashes(weights, 47, 10)
     frame = frame.select(*[drawn(c)["sketch"].alias(c) for c in ("base", "one", "ten")])
-    count = near_copies.SHARP_BANDS[0] * near_copies.SHARP_BANDS[1]
     assert frame.where(near_copies.alike("base", "one", count)).count() == 200
     assert frame.where(near_copies.alike("base", "ten", count)).count() == 0
 
@@ -124,3 +124,33 @@ def test_connected_groups_beyond_one_block(spark):
         found = {int(r.key): int(r.root) for r in near_copies.components(frame, block).collect()}
         looped = {a for a in top if all(a in link and link[0] == link[1] for link in links if a in link)}
         assert {k: v for k, v in found.items() if k not in looped} == {k: v for k, v in top.items() if k not in looped}
+
+
+def test_texts_that_only_share_a_passage_never_meet(spark):
+    """Made-up texts of 200 shared and 26 own words: similarity 0.79 each; one of them gets a copy with one word changed."""
+    rng = random.Random(12)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = words(200)
+    rows = [(str(i).encode(), " ".join(passage + words(26))) for i in range(300)]
+    rows.append((b"copy", rows[0][1].replace(passage[90], "changed")))
+    frame = spark.createDataFrame(rows, "key binary, text string")
+    seekers, targets = near_copies.rare_buckets(frame, near_copies.shingle_weights(frame))
+    met = seekers.join(targets.withColumnRenamed("key", "other"), "bucket").where("key != other").select("key", "other").distinct().collect()
+    assert {frozenset((bytes(r.key), bytes(r.other))) for r in met} == {frozenset((b"0", b"copy"))}
+
+
+def test_frequencies_are_exact_however_rows_are_dealt(spark):
+    rng = random.Random(13)
+    lines = [" ".join(f"line{i}word{k}" for k in range(5)) for i in range(200)]
+    texts = [" . ".join(lines[int(200 * rng.random() ** 3)] for _ in range(6)) for _ in range(3000)]
+    shares = [sum(line in text for text in texts) / len(texts) for line in lines]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    tables = []
+    for parts, batch in ((1, 10000), (40, 7), (700, 10000)):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        weights = near_copies.shingle_weights(frame.repartition(parts))
+        tables.append((weights.common.tolist(), weights.factors.tolist()))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert tables[0] == tables[1] == tables[2]
+    expected = near_copies.ShingleWeights._factor(near_copies.np.array([s for s in shares if s >= near_copies.COMMON_SHARE]))
+    assert set(expected.round(9)) <= set(near_copies.np.round(tables[0][1], 9))
