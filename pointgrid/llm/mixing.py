@@ -11,6 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointgrid.llm.sharding import with_places
+
 #: Target weight of a source without one of its own: its share to this power (1 keeps the shares, 0 makes them equal).
 TEMPERATURE = 0.7
 #: Mean of one draw. A greater mean is the sum of several draws.
@@ -55,17 +57,19 @@ def unit_hash(*columns: Column) -> Column:
 def mix_sources(documents: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text", weights: dict[str, float] | None = None, size: float = 1.0, seed: int = 0) -> DataFrame:
     """The mixture in random order: the input's columns, each document once for each copy (0 or more).
 
-    The draw hashes the seed, the key and the text, so rows that repeat both get equal numbers of copies. Null keys,
-    texts and sources are values like any other. A source with weight 0 leaves the mixture.
+    The draw hashes the seed, the key, the text and the row's place in the stored table, so equal rows are drawn one by
+    one and spread over the whole order. Null keys, texts and sources are values like any other. A source with weight 0
+    leaves the mixture.
     """
+    columns = [f"`{c}`" for c in documents.columns]
+    documents, place = with_places(documents)
     rates = repetition_rates(documents, source, text, weights, size).select(F.col("source").alias("__source"), F.col("rate").alias("__rate")).checkpoint()
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    columns = [f"`{c}`" for c in documents.columns]
-    rows = documents.join(rates, F.col(source).eqNullSafe(F.col("__source")))
+    identity = F.xxhash64(F.lit(seed), F.col(key).cast("string"), F.col(text), *place)
+    rows = documents.select(*columns, identity.alias("__id")).join(rates, F.col(source).eqNullSafe(F.col("__source")))
     draws = F.greatest(F.ceil(F.col("__rate") / LARGEST_MEAN), F.lit(1)).cast("int")
-    identity = F.xxhash64(F.lit(seed), F.col(key).cast("string"), F.col(text))
-    rows = rows.select(*columns, identity.alias("__id"), draws.alias("__draws"), (F.col("__rate") / draws).alias("__mean"))
+    rows = rows.select(*columns, "__id", draws.alias("__draws"), (F.col("__rate") / draws).alias("__mean"))
     copies = F.aggregate(F.sequence(F.lit(1), F.col("__draws")), F.lit(0), lambda n, i: n + poisson(unit_hash(F.col("__id"), i), F.col("__mean")))
     rows = rows.select(*columns, "__id", copies.alias("__copies")).where("__copies > 0")
     rows = rows.select(*columns, "__id", F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__copy"))

@@ -19,12 +19,14 @@ BROADCAST_BUCKETS = 200_000
 
 
 def with_places(documents: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """The table and columns that tell all its rows apart, the same ones each time it is read.
+    """The table and columns that tell equal rows apart, the same ones each time it is read.
 
-    A row of a stored Parquet table has its file and its place in it. Any other table is stored first, as its rows may
+    A row of a stored Parquet table has its file and its place in it. Of the file's path only what is the same when the
+    table is written again counts: partition folders and part number. Any other table is stored first, as its rows may
     come in another order the next time.
     """
-    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    path = F.regexp_extract("_metadata.file_path", r"([^/=]+=[^/]*/)*[^/]*$", 0)
+    place = [F.regexp_replace(path, "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", ""), F.col("_metadata.row_index")]
     try:
         documents.select(*place)
         # Rows made from a stored table, such as copies of its rows, share their origin's place.

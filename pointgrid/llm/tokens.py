@@ -12,6 +12,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +94,8 @@ def count_tokens(documents: DataFrame, model_file: str, text: str = "text", limi
 
     @F.arrow_udf("long")
     def tokens(column: pa.Array) -> pa.Array:
+        # The library writes spaces as this character, so one in a text is a space to it.
+        column = pc.replace_substring(column.cast(pa.large_string()), "▁", " ")
         counts = [_transducer(model.value).count(chunk) for chunk in texts.chunks(column)]
         return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 

@@ -106,6 +106,35 @@ def test_mixture_reaches_target_shares(spark):
     assert mixing.mix_sources(frame.limit(0)).count() == 0
 
 
+def test_equal_rows_are_drawn_one_by_one(spark):
+    """Made-up table in which one row is repeated 20,000 times, and half as many rows of another source."""
+    frame = spark.range(30000).selectExpr("1L AS doc_id", "'same text' AS text", "if(id < 20000, 'a', 'b') AS source")
+    counts = {s: [] for s in "ab"}
+    # Else Spark joins partitions as small as these.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for seed in range(3):
+        mixed = mixing.mix_sources(frame, weights={"a": 1.0, "b": 1.0}, seed=seed)
+        for row in mixed.groupBy("source").count().collect():
+            counts[row["source"]].append(row["count"])
+        assert mixed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 5000
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert all(len(n) == 3 and all(abs(x - 15000) < 600 for x in n) for n in counts.values())
+
+
+def test_token_counts_equal_the_library_around_its_space_character(spark):
+    import os
+
+    import sentencepiece
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    rng = random.Random(9)
+    texts = ["▁", "▁ ", " ▁", "a▁b", "a▁ b"] + ["".join(rng.choice("▁▁  ab.é\n") for _ in range(rng.randrange(12))) for _ in range(4000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    rows = tokens.count_tokens(frame, model).orderBy("n").collect()
+    assert [r.n_tokens for r in rows] == [len(library.encode(t)) for t in texts]
+
+
 def test_token_counts_equal_the_library(spark):
     import os
 
