@@ -114,3 +114,22 @@ def bbox_wkt(geom: Column | str) -> Column:
     """Bounding rectangle of a WKT text as 7-decimal POLYGON text."""
     e = envelope(geom)
     return rectangle_wkt(e["xmin"], e["ymin"], e["xmax"], e["ymax"])
+
+
+# Nothing but the parentheses of a POLYGON, and of a MULTIPOLYGON.
+_POLYGON_SHAPE = r"^\((?:\(\))++\)$"
+_MULTIPOLYGON_SHAPE = r"^\((?:\((?:\(\))++\))++\)$"
+
+
+def polygon_rings(geom: Column | str) -> Column:
+    """The polygons of a WKT text as arrays of rings, each ring as text; the first ring is the outline, others are holes.
+
+    NULL for a null text, for other types than POLYGON and MULTIPOLYGON and for unbalanced parentheses. Keyword case and
+    spacing don't matter.
+    """
+    geom = _col(geom)
+    nesting = F.regexp_replace(geom, "[^()]+", "")
+    named = lambda name: geom.rlike(rf"(?i)^\s*{name}\s*(?:Z|M|ZM)?\s*\(")
+    fits = (named("POLYGON") & nesting.rlike(_POLYGON_SHAPE)) | (named("MULTIPOLYGON") & nesting.rlike(_MULTIPOLYGON_SHAPE))
+    polygons = F.split(geom, r"\)\s*\)\s*,\s*\(\s*\(")
+    return F.when(fits, F.transform(polygons, lambda p: F.split(p, r"\)\s*,\s*\(")))

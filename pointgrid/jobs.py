@@ -15,8 +15,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pointgrid.boxes import LARGE_BOX, MID_BOX, BENCHMARK_BOXES, SMALL_BOX
-from pointgrid.operators.filters import box_filter, grid_filter
+from pointgrid.boxes import LARGE_BOX, MID_BOX, SHAPE_WITH_HOLE, SMALL_BOX
+from pointgrid.operators.filters import box_filter, grid_filter, polygon_filter
 from pointgrid.operators.layout import (
     index_points,
     layout_plan,
@@ -241,6 +241,17 @@ def box_filter_point(spark: SparkSession, src_dir: str) -> DataFrame:
     return box_filter_job(spark, src_dir, "POINT(0 0)")
 
 
+def polygon_filter_job(spark: SparkSession, src_dir: str, geom: str = MID_BOX) -> DataFrame:
+    """The trips picked up inside a polygon itself, not only in its bounding box."""
+    p = Project(spark, src_dir)
+    return p.save(polygon_filter(p.point_table(), geom), "polygon_filter_result")
+
+
+def polygon_filter_with_hole(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The polygon filter on two overlapping polygons, one with a hole."""
+    return polygon_filter_job(spark, src_dir, SHAPE_WITH_HOLE)
+
+
 def grid_filter_job(spark: SparkSession, src_dir: str, geom: str = MID_BOX, exact: bool = False) -> DataFrame:
     """Strategy 2 on the indexed table; the result table replaces the previous one."""
     p = Project(spark, src_dir)
@@ -353,6 +364,12 @@ def resolve_request_geometry(spark: SparkSession, src_dir: str, seed: int = 0) -
     return rq.resolve_request_geometry(p.requests(), p.zone_table(), seed)
 
 
+def trip_zones(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The zones whose outlines hold each trip's pickup and drop-off."""
+    p = Project(spark, src_dir)
+    return zones.trip_zones(p.trips_raw(), p.zones_raw())
+
+
 def trip_geodesic_distance(spark: SparkSession, src_dir: str) -> DataFrame:
     """Great-circle distance between pickup and drop-off of every trip."""
     from pointgrid.functions.distance import great_circle_m

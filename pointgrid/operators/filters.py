@@ -1,6 +1,6 @@
-"""Single-geometry point filters: Strategy 1 (box) and Strategy 2 (grid cells).
+"""Single-geometry point filters: Strategy 1 (box), Strategy 2 (grid cells) and the geometry's own shape.
 
-Both resolve the query geometry before the point scan is planned, so the
+The first two resolve the query geometry before the point scan is planned, so the
 scan sees literal bounds: Parquet statistics skip the blocks that cannot hold
 a match, and no per-row work touches the geometry text.
 """
@@ -22,6 +22,7 @@ from pointgrid.functions.grid import (
     cover_bounds,
 )
 from pointgrid.functions.wkt import envelope
+from pointgrid.operators.outlines import outline_tiles, with_outline
 from pointgrid.plans.levels import DEFAULT_CELLS_ALONG_DIAGONAL, with_levels
 
 LON, LAT = "pickup_longitude", "pickup_latitude"
@@ -47,6 +48,17 @@ def box_filter(points: DataFrame, geom: str | None, lon: str = LON, lat: str = L
     return points.where(in_box(F.col(lon), F.col(lat), e["xmin"], e["ymin"], e["xmax"], e["ymax"]))
 
 
+def polygon_filter(points: DataFrame, geom: str | None, lon: str = LON, lat: str = LAT) -> DataFrame:
+    """The rows whose (lon, lat) lies inside the POLYGON or MULTIPOLYGON ``geom`` itself, its edges included.
+
+    The envelope's range predicate reaches the scan first, as in ``box_filter``; the points in it are then tested
+    against the few edges near them. A text that isn't such a geometry gives no rows.
+    """
+    one = points.sparkSession.range(1).select("id", F.lit(geom).cast("string").alias("geom"))
+    found = with_outline(box_filter(points, geom, lon, lat), outline_tiles(one, "id", "geom"), lon, lat, "__outline")
+    return found.where(F.col("__outline").isNotNull()).select(*[F.col(f"`{c}`") for c in points.columns])
+
+
 @dataclass(frozen=True)
 class GridQuery:
     """A query geometry resolved for the grid filter."""
@@ -204,12 +216,3 @@ def _any(conds: list[Column]) -> Column:
     for c in conds[1:]:
         out = out | c
     return out
-
-
-def limited(df: DataFrame, row_limit: int | None) -> DataFrame:
-    """At most ``row_limit`` rows; NULL or 0 means all rows, a negative limit is an error."""
-    if row_limit is None or row_limit == 0:
-        return df
-    if row_limit < 0:
-        raise ValueError(f"row_limit must not be negative, got {row_limit}")
-    return df.limit(int(row_limit))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointgrid.operators.limits import number_rows
+from pointgrid.operators.outlines import outline_tiles, with_outline
 from pointgrid.functions.wkt import coord_xs, coord_ys, rectangle_wkt, with_envelope
 from pointgrid.plans.levels import envelope_diagonal, with_levels
 from pointgrid.sources.schemas import ZONE_TABLE_COLUMNS
@@ -88,6 +89,18 @@ def zone_levels(zones: DataFrame, level_rows=None, cells_along_diagonal: float =
     )
 
 
+def trip_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """trip_id, the feed's zone ids, and the zone rows whose outlines hold the pickup and the drop-off.
+
+    Of several zones that hold a fix the one with the lowest objectid counts; without any, or without a fix, it is NULL.
+    Every trip row stays. The zones' tiles are made once and serve both fixes.
+    """
+    tiles = outline_tiles(zones)
+    fixes = [f"{end}_{c}" for end in ("pickup", "dropoff") for c in ("longitude", "latitude")]
+    out = with_outline(trips.select("trip_id", "pu_location_id", "do_location_id", *fixes), tiles, *fixes[:2], "pickup_objectid")
+    return with_outline(out, tiles, *fixes[2:], "dropoff_objectid").drop(*fixes)
+
+
 def zones_by_location(zone_table_df: DataFrame) -> DataFrame:
     """One row per location_id: the zone row with the lowest objectid (objectid, bbox)."""
     return zone_table_df.groupBy("location_id").agg(

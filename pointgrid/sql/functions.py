@@ -42,6 +42,30 @@ _HAV = (
 )
 
 
+def cell_ranges_sql(cell: str, geom: str) -> str:
+    """A test that every finest cell in the cover of a geometry passes, and few others: up to four ranges of ids.
+
+    With a literal geometry the ranges fold to constants, so they reach the Parquet scan of the clustered table. The
+    cover reaches beyond the envelope by less than a cell, which is under 3 % of the envelope's width and height together
+    or one finest cell. Split where the ids jump most, at the highest bit in which the first and the last column (or row)
+    differ, each part lies in a block of ids not much larger than itself. A number's binary digits read in base 4 are
+    its bits at every other place, as a cell id has them.
+    """
+    numbers = lambda group: f"try_cast(regexp_extract_all({geom}, r'{PAIR}', {group}) AS ARRAY<DOUBLE>)"
+    low, high = ([f"{f}({numbers(group)})" for group in (1, 2)] for f in ("array_min", "array_max"))
+    margin = f"(0.03D * ({high[0]} - {low[0]} + {high[1]} - {low[1]}) + {720.0 / 2**FINEST!r})"
+    place = lambda value, limit: f"CAST(floor((least(greatest({value}, -{limit}.0D), {limit}.0D) + {limit}.0D) / 360.0D * {float(2**FINEST)!r}) AS BIGINT)"
+    spread = lambda number: f"CAST(conv(bin({number}), 4, 10) AS BIGINT)"
+    parts = []
+    for axis, limit in ((0, 180), (1, 90)):
+        first, last = place(f"{low[axis]} - {margin}", limit), place(f"{high[axis]} + {margin}", limit)
+        bit = f"CAST(floor(log2(greatest({first} ^ {last}, 1L))) AS INT)"
+        middle = f"shiftleft(shiftright({last}, {bit}), {bit})"
+        parts.append([(spread(first), spread(f"greatest({middle} - 1L, 0L)")), (spread(middle), spread(last))])
+    code = lambda x, y: f"{1 << 2 * FINEST}L + {x} + 2L * {y}"
+    return " OR ".join(f"{cell} BETWEEN {code(x[0], y[0])} AND {code(x[1], y[1])}" for x in parts[0] for y in parts[1])
+
+
 def geometry_function_sql(level_rows=None) -> list[str]:
     """CREATE statements of the scalar functions, in dependency order."""
     quads = ", ".join(str(q) for q in QUAD_LEVELS)
@@ -122,7 +146,8 @@ WITH b AS (
 )
 SELECT {cols}
 FROM {INDEX_VIEW} p
-JOIN cover c ON shiftright(p.{finest}, 2 * ({FINEST} - grid_quad(best_level(geom)))) = c.cell""",
+JOIN cover c ON shiftright(p.{finest}, 2 * ({FINEST} - grid_quad(best_level(geom)))) = c.cell
+WHERE {cell_ranges_sql(f"p.{finest}", "geom")}""",
     ]
 
 

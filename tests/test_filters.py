@@ -109,12 +109,3 @@ def test_clustered_table_skips_blocks_for_a_small_box(project, spark):
                 read += rg.num_rows
     assert total == project.trips_raw().count()
     assert read / total < 0.05
-
-
-def test_limited_rows(project):
-    base = box_filter(project.point_table(), MID_BOX)
-    assert filters.limited(base, 10).count() == 10
-    assert filters.limited(base, 0).count() == base.count()
-    assert filters.limited(base, None).count() == base.count()
-    with pytest.raises(ValueError):
-        filters.limited(base, -1)
