@@ -140,11 +140,6 @@ def finest_cell(lon: Column | str, lat: Column | str) -> Column:
     )
 
 
-def quad_level(level: int) -> int:
-    """Quad level behind index level ``level`` (0..15)."""
-    return QUAD_LEVELS[level]
-
-
 def coarsen(cell: Column | str, from_q: int, to_q: int) -> Column:
     """Ancestor id at quad level ``to_q`` of a cell id of quad level ``from_q``."""
     cell = F.col(cell) if isinstance(cell, str) else cell
@@ -171,11 +166,10 @@ def cell_row(cell: Column, q: int) -> Column:
     return _compact(F.shiftright(cell.bitwiseAND(F.lit((1 << (2 * q)) - 1)), 1))
 
 
-def finest_range(cell: Column, q: int) -> tuple[Column, Column]:
-    """First and last finest id under a cell of quad level ``q``."""
-    s = 2 * (FINEST - q)
-    lo = F.shiftleft(cell, s)
-    return lo, lo + F.lit((1 << s) - 1)
+def grid_position(cell: Column, q: Column) -> tuple[Column, Column]:
+    """Grid column and row of a cell id whose quad level is given as a column."""
+    place = cell - shift_left(F.lit(1).cast("bigint"), q * 2)
+    return _compact(place), _compact(F.shiftright(place, 1))
 
 
 def cover_bounds(

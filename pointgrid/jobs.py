@@ -115,10 +115,13 @@ class Project:
         return level_rows(self.level_table())
 
     def rollup_table(self) -> DataFrame:
-        fp = self.fingerprint(TRIPS) + "r"
-        path = self.store.path("cell_count_rollup", fp) or self.store.write(
-            sweeps.cell_count_rollup(self.index_table()), "cell_count_rollup", fp
-        )
+        """Trip counts of every cell at every level, partitioned by level and in order of the cells."""
+        fp = self.fingerprint(TRIPS) + "c"
+        path = self.store.path("cell_count_rollup", fp)
+        if path is None:
+            counts = sweeps.cell_count_rollup(self.index_table())
+            ordered = counts.repartitionByRange("level", "cell").sortWithinPartitions("level", "cell")
+            path = self.store.write(ordered, "cell_count_rollup", fp, partition_by=["level"])
         return self.spark.read.parquet(path)
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
@@ -437,6 +440,25 @@ def box_count_bounds(spark: SparkSession, src_dir: str, geom: str = MID_BOX) ->
     return sweeps.box_count_bounds(p.rollup_table(), geom, p.levels())
 
 
+def zone_count_grid_bounds(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Lower and upper bound of every zone rectangle's trip count from stored per-cell counts."""
+    p = Project(spark, src_dir)
+    return sweeps.zone_count_bounds(p.rollup_table(), p.zone_table(), p.levels())
+
+
+def request_level_cost(spark: SparkSession, src_dir: str, seed: int = 0) -> DataFrame:
+    """Cover size and candidate rows of every request at its chosen grid level."""
+    p = Project(spark, src_dir)
+    return rq.request_level_cost(p.requests(), p.rollup_table(), p.zone_table(), seed, p.levels())
+
+
+def filter_trips_grid_sql(spark: SparkSession, src_dir: str, query_geom: str = MID_BOX) -> DataFrame:
+    """Register the SQL functions and store the rows of ``filter_trips_grid(:query_geom)``."""
+    from pointgrid.sql.functions import register_functions
+
+    p = Project(spark, src_dir)
+    register_functions(spark, p)
+    return p.save(spark.sql("SELECT * FROM filter_trips_grid(:query_geom)", args={"query_geom": query_geom}), "filter_trips_grid_result")
 
 
 def filter_trips_sql(spark: SparkSession, src_dir: str, query_geom: str = MID_BOX, row_limit: int = 10_000_000) -> DataFrame:

@@ -196,7 +196,7 @@ def grid_filter(
         return out if keep_cells else out.select(*trip_cols)
     finest = F.col(f"cell_{INDEX_LEVELS - 1}")
     ranges = scan_ranges(g)
-    pruned = indexed.where(_any([finest.between(lo, hi) for lo, hi in ranges]))
+    pruned = indexed.where(any_of([finest.between(lo, hi) for lo, hi in ranges]))
     key = f"cell_{g.level}"
     if g.cell_count <= MAX_BROADCAST_CELLS:
         cover = cover_frame(spark, g)
@@ -211,7 +211,8 @@ def grid_filter(
     return out if keep_cells else out.select(*trip_cols)
 
 
-def _any(conds: list[Column]) -> Column:
+def any_of(conds: list[Column]) -> Column:
+    """True where one of the conditions is."""
     out = conds[0]
     for c in conds[1:]:
         out = out | c

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointgrid.functions.grid import FINEST, INDEX_LEVELS, QUAD_LEVELS, cell_column, cell_row
+from pointgrid.functions.grid import FINEST, INDEX_LEVELS, QUAD_LEVELS, cell_column, cell_row, grid_position, quad_level_of, shift_left
 from pointgrid.operators.cover import cover_cells, with_cover_bounds
-from pointgrid.operators.filters import resolve_geometry
-from pointgrid.operators.joins import box_join, cell_join
+from pointgrid.operators.filters import any_of, resolve_geometry, scan_ranges
+from pointgrid.operators.joins import MAX_BROADCAST_TILES, box_join, box_tiles_from_cells, cell_join, explode_tiles
 from pointgrid.plans.levels import with_levels
 from pointgrid.functions.wkt import with_envelope
 from pointgrid.plans.zones import with_bbox_bounds
@@ -137,18 +137,53 @@ def box_count_bounds(rollup: DataFrame, geom: str | None, level_rows=None) -> Da
             F.lit(g.level).cast("bigint").alias("level"), F.lit(0).cast("bigint").alias("lower"), F.lit(0).cast("bigint").alias("upper")
         )
     q = g.quad
-    size = 360.0 / 2**q
     c = F.col("cell")
     gx, gy = cell_column(c, q), cell_row(c, q)
     met = gx.between(g.gx0, g.gx1) & gy.between(g.gy0, g.gy1)
-    eps = 1e-9
-    x0, y0 = gx * F.lit(size) - F.lit(180.0), gy * F.lit(size) - F.lit(90.0)
-    inside = (
-        (x0 >= F.lit(g.xmin + eps)) & (x0 + F.lit(size) <= F.lit(g.xmax - eps))
-        & (y0 >= F.lit(g.ymin + eps)) & (y0 + F.lit(size) <= F.lit(g.ymax - eps))
-    )
-    sel = rollup.where((F.col("level") == g.level) & met)
+    # The counts are stored by level and in order of their cells, so only blocks within these ranges are read.
+    near = any_of([c.between(lo >> 2 * (FINEST - q), hi >> 2 * (FINEST - q)) for lo, hi in scan_ranges(g)])
+    inside = wholly_inside(gx, gy, F.lit(360.0 / 2**q), *[F.lit(v) for v in (g.xmin, g.ymin, g.xmax, g.ymax)])
+    sel = rollup.where((F.col("level") == g.level) & near & met)
     return sel.agg(
         F.coalesce(F.sum(F.when(inside, F.col("n_trips"))), F.lit(0)).cast("bigint").alias("lower"),
         F.coalesce(F.sum("n_trips"), F.lit(0)).cast("bigint").alias("upper"),
     ).select(F.lit(g.level).cast("bigint").alias("level"), "lower", "upper")
+
+
+def wholly_inside(gx: Column, gy: Column, size: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
+    """Whether the cell at a grid position, ``size`` degrees wide, lies inside a box, clear of its border."""
+    eps = 1e-9
+    x, y = gx * size - 180.0, gy * size - 90.0
+    return (x >= xmin + eps) & (x + size <= xmax - eps) & (y >= ymin + eps) & (y + size <= ymax - eps)
+
+
+def stored_count_bounds(rollup: DataFrame, boxes: DataFrame, keys: list[str], max_broadcast_tiles: int = MAX_BROADCAST_TILES) -> DataFrame:
+    """keys, lower, upper for many boxes at once, each from the stored counts of its own level.
+
+    ``boxes`` has the keys, level, xmin..ymax and the cover as quad and gx0..gy1. upper counts the trips in all cells that
+    meet the box, lower those in cells wholly inside it. Boxes without trips in their cells give no row. Each box is cut into
+    a few tiles of about its size, however many cells it covers, and every stored count is looked up once per tile size.
+    """
+    tiles = explode_tiles(box_tiles_from_cells(boxes.where("gx0 is not null"))).checkpoint()
+    sizes = tiles.groupBy("level", "t").count().collect()  # at most one row per grid level and tile level
+    tiles = F.broadcast(tiles) if sum(r["count"] for r in sizes) <= max_broadcast_tiles else tiles
+    levels, ladder = sorted({int(r["level"]) for r in sizes}), sorted({int(r["t"]) for r in sizes})
+    counts = rollup.where(F.col("level").isin(levels)).select(F.col("level").cast("bigint").alias("level"), "cell", "n_trips", quad_level_of(F.col("level")).alias("q"))
+    x, y = grid_position(F.col("cell"), F.col("q"))
+    first = shift_left(F.col("cell"), (F.lit(FINEST) - F.col("q")) * 2)
+    places = F.array(*[F.struct(F.lit(t).alias("t"), F.shiftright(first, 2 * (FINEST - t)).alias("tile")) for t in ladder]).cast("array<struct<t: int, tile: bigint>>")
+    counts = counts.select("level", "n_trips", x.alias("x"), y.alias("y"), F.inline(places))
+    met = F.col("x").between(F.col("gx0"), F.col("gx1")) & F.col("y").between(F.col("gy0"), F.col("gy1"))
+    inside = wholly_inside(F.col("x"), F.col("y"), F.lit(360.0) / F.pow(F.lit(2.0), "quad"), *[F.col(c) for c in BOX])
+    return counts.join(tiles, ["level", "t", "tile"]).where(met).groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(inside, F.col("n_trips"))), F.lit(0)).cast("bigint").alias("lower"), F.sum("n_trips").cast("bigint").alias("upper")
+    )
+
+
+def zone_count_bounds(rollup: DataFrame, zone_table_df: DataFrame, level_rows=None) -> DataFrame:
+    """objectid, level, lower, upper: the trips in every zone's rectangle bounded from stored counts; 0 and 0 without a rectangle."""
+    boxes = zone_boxes(zone_table_df, level_rows).drop("bbox", "location_id")
+    found = stored_count_bounds(rollup, boxes, ["objectid"])
+    return boxes.select("objectid", "level").join(found, "objectid", "left").select(
+        "objectid", "level", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lower", "upper")]
+    )
