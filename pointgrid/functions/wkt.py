@@ -90,7 +90,11 @@ def with_envelope(df, geom: str, prefix: str = ""):
 
 def plain7(value: Column) -> Column:
     """A double as text rounded half away from zero to exactly 7 decimals, plain notation."""
-    return value.try_cast("decimal(38,7)").cast("string")
+    rounded = value.try_cast("decimal(38,7)")
+    # With ANSI mode off, decimals below 0.000001 would come with an exponent.
+    last_digit = F.round(F.abs(rounded) * 10_000_000).cast("int").cast("string")
+    tiny = F.concat(F.when(rounded < 0, "-0.000000").otherwise("0.000000"), last_digit)
+    return F.when(F.abs(rounded) < 0.000001, tiny).otherwise(rounded.cast("string"))
 
 
 def rectangle_wkt(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:

@@ -24,11 +24,15 @@ from pointgrid.operators.layout import (
     clustered,
     zorder_points,
 )
-from pointgrid.functions.grid import INDEX_LEVELS
+from pointgrid.functions.grid import INDEX_LEVELS, finest_cell
+from pointgrid.operators.outlines import outline_tiles
 from pointgrid.plans import requests as rq
 from pointgrid.plans import sweeps, zones
+from pointgrid.plans.cleaning import judged_trips
 from pointgrid.plans.levels import grid_levels, level_rows
+from pointgrid.plans.nearest import nearest_to_requests
 from pointgrid.sources.readers import read_requests, read_trips, read_zones, table_path
+from pointgrid.sources.schemas import TRIPS_SCHEMA
 from pointgrid.sources.store import TableStore, input_bytes, input_fingerprint, shared_dir, tables_root
 
 # Rows of the reduced point table.
@@ -63,6 +67,11 @@ class Project:
     def trips_raw(self) -> DataFrame:
         return read_trips(self.spark, self.path(TRIPS))
 
+    def loaded_trips(self) -> DataFrame:
+        """The trips as ``load_trips`` stored them, or the raw feed where it hasn't run."""
+        path = self.store.path("trips", self.fingerprint(TRIPS) + "l")
+        return self.spark.read.parquet(path) if path else self.trips_raw()
+
     def zones_raw(self) -> DataFrame:
         return read_zones(self.spark, self.path(ZONES))
 
@@ -80,16 +89,39 @@ class Project:
     def build_point_table(self) -> str:
         files, block = self._layout()
         return self.store.write(
-            zorder_points(self.trips_raw(), files), "trips", self.fingerprint(TRIPS) + "z", parquet_options(block)
+            zorder_points(self.loaded_trips(), files), "trips", self.fingerprint(TRIPS) + "z", parquet_options(block)
         )
 
     def point_table(self) -> DataFrame:
         path = self.store.path("trips", self.fingerprint(TRIPS) + "z") or self.build_point_table()
         return self.spark.read.parquet(path)
 
+    def build_sample_table(self, rows: int) -> str:
+        files, block = self._layout(rows)
+        sample = zorder_points(take_rows(self.loaded_trips(), rows), files)
+        return self.store.write(sample, "trips_sample", f"{self.fingerprint(TRIPS)}s{rows}", parquet_options(block))
+
+    def sample_table(self, rows: int) -> DataFrame:
+        path = self.store.path("trips_sample", f"{self.fingerprint(TRIPS)}s{rows}") or self.build_sample_table(rows)
+        return self.spark.read.parquet(path)
+
+    def build_clean_table(self) -> str:
+        """Usable and rejected trips in one version of one table, so both are published together."""
+        files, block = self._layout()
+        judged = clustered(judged_trips(self.loaded_trips()), finest_cell("pickup_longitude", "pickup_latitude"), files)
+        judged = judged.withColumn("rejected", F.col("reason").isNotNull())
+        return self.store.write(judged, "trips_clean", self.fingerprint(TRIPS) + "k", parquet_options(block), ["rejected"])
+
+    def clean_table(self, rejected: bool = False) -> DataFrame:
+        """Every trip once: those with a usable pickup fix, or the quarantined ones with their ``reason``."""
+        path = self.store.path("trips_clean", self.fingerprint(TRIPS) + "k") or self.build_clean_table()
+        # Named, as a table without any rejected trip has no folder for them.
+        table = self.spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in TRIPS_SCHEMA)}, reason string, rejected boolean").parquet(path)
+        return table.where(F.col("rejected") == rejected).drop("rejected", *([] if rejected else ["reason"]))
+
     def build_index_table(self) -> str:
         files, block = self._layout()
-        indexed = index_points(self.trips_raw())
+        indexed = index_points(self.loaded_trips())
         laid_out = clustered(indexed, F.col(f"cell_{INDEX_LEVELS - 1}"), files)
         return self.store.write(laid_out, "trips_indexed", self.fingerprint(TRIPS) + "i", parquet_options(block))
 
@@ -168,10 +200,7 @@ def zorder_trips(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def sample_trips(spark: SparkSession, src_dir: str, n: int = DEFAULT_SAMPLE_ROWS) -> DataFrame:
     """The reduced point table: exactly min(n, rows) trips, laid out like the point table."""
-    p = Project(spark, src_dir)
-    files, block = p._layout(n)
-    sample = zorder_points(take_rows(p.trips_raw(), n), files)
-    return spark.read.parquet(p.store.write(sample, "trips_sample", options=parquet_options(block)))
+    return spark.read.parquet(Project(spark, src_dir).build_sample_table(n))
 
 
 def index_trips(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -180,6 +209,31 @@ def index_trips(spark: SparkSession, src_dir: str) -> DataFrame:
     return spark.read.parquet(p.build_index_table())
 
 
+def clean_trips(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Every trip once, with a usable pickup fix; the others go to the quarantine with a reason."""
+    p = Project(spark, src_dir)
+    p.build_clean_table()
+    return p.clean_table()
+
+
+def quarantined_trips(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The trips that ``clean_trips`` rejects, each once, with the reason."""
+    return Project(spark, src_dir).clean_table(rejected=True)
+
+
+def cleaning_report(spark: SparkSession, src_dir: str) -> DataFrame:
+    """rows_read, repeated, rejected and kept of the clean point table, in one row."""
+    p = Project(spark, src_dir)
+    read, kept, rejected = p.trips_raw().count(), p.clean_table().count(), p.clean_table(rejected=True).count()
+    return spark.createDataFrame([(read, read - kept - rejected, rejected, kept)], "rows_read bigint, repeated bigint, rejected bigint, kept bigint")
+
+
+def load_zone_file(spark: SparkSession, path: str) -> DataFrame:
+    """Store the zone table from a published zone file (a CSV with quoted outlines)."""
+    store = TableStore(spark, tables_root(spark))
+    return spark.read.parquet(store.write(zones.zone_table(read_zones(spark, path)).coalesce(1), "zones_from_file"))
+
+
 def build_zones(spark: SparkSession, src_dir: str) -> DataFrame:
     """Store the zone file with each zone's bounding rectangle as WKT text."""
     p = Project(spark, src_dir)
@@ -205,9 +259,7 @@ def build_all(spark: SparkSession, src_dir: str, sample_rows: int = DEFAULT_SAMP
     written = []
     written.append(("trips", p.store.write(p.trips_raw(), "trips", p.fingerprint(TRIPS) + "l")))
     written.append(("trips", p.build_point_table()))
-    files, block = p._layout(sample_rows)
-    written.append(("trips_sample", p.store.write(
-        zorder_points(take_rows(p.trips_raw(), sample_rows), files), "trips_sample", options=parquet_options(block))))
+    written.append(("trips_sample", p.build_sample_table(sample_rows)))
     written.append(("zones", p.build_zone_table()))
     written.append(("grid_levels", p.build_level_table()))
     written.append(("trips_indexed", p.build_index_table()))
@@ -244,6 +296,11 @@ def box_filter_point(spark: SparkSession, src_dir: str) -> DataFrame:
     return box_filter_job(spark, src_dir, "POINT(0 0)")
 
 
+def sample_box_filter(spark: SparkSession, src_dir: str, geom: str = MID_BOX, n: int = DEFAULT_SAMPLE_ROWS) -> DataFrame:
+    """The box filter on the stored sample of n trips."""
+    return box_filter(Project(spark, src_dir).sample_table(n), geom)
+
+
 def polygon_filter_job(spark: SparkSession, src_dir: str, geom: str = MID_BOX) -> DataFrame:
     """The trips picked up inside a polygon itself, not only in its bounding box."""
     p = Project(spark, src_dir)
@@ -422,6 +479,12 @@ def request_match_counts(spark: SparkSession, src_dir: str) -> DataFrame:
     return rq.request_match_counts(p.requests(), p.point_table(), p.zone_table())
 
 
+def nearest_trips(spark: SparkSession, src_dir: str, k: int = 10) -> DataFrame:
+    """The k trips picked up nearest to the centre of every request's box."""
+    p = Project(spark, src_dir)
+    return nearest_to_requests(rq.request_envelopes(p.requests()), p.point_table(), k)
+
+
 def serve_requests(spark: SparkSession, src_dir: str, seed: int = 0) -> DataFrame:
     """Answer every logged request with its strategy and row limit; stored as a table."""
     p = Project(spark, src_dir)
@@ -530,6 +593,16 @@ def stream_cell_counts(spark: SparkSession, src_dir: str, level: int = 12) -> Da
     return st.read_cell_counts(spark, sink)
 
 
+def stream_zone_hourly_pickups(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Pickups per zone outline and hour over the streamed feed, re-sent trips counted once; read the current counts."""
+    from pointgrid.streaming import trips as st
+
+    p = Project(spark, src_dir)
+    sink, ckpt = _stream_dirs(p, "zone_hours", TRIPS, p.fingerprint(ZONES))
+    _finish(st.stream_zone_hours(st.trip_stream(spark, p.path(TRIPS), FILES_PER_BATCH), outline_tiles(p.zones_raw()), sink, ckpt))
+    return st.read_zone_hours(spark, sink)
+
+
 def stream_serve_requests(spark: SparkSession, src_dir: str, seed: int = 0) -> DataFrame:
     """Answer streamed requests against the stored trip and zone tables."""
     from pointgrid.streaming import trips as st

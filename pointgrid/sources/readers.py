@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pointgrid.sources.schemas import REQUESTS_SCHEMA, TRIPS_SCHEMA, ZONES_SCHEMA
 
@@ -12,17 +13,19 @@ def table_path(src_dir: str, name: str) -> str:
     return f"{src_dir.rstrip('/')}/{name}.parquet"
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema, optional: tuple[str, ...] = ()) -> DataFrame:
+    """A Parquet table, or a CSV whose columns are found by name; an empty field is NULL, ``optional`` columns may be absent."""
     if not path.lower().endswith(".csv"):
         return spark.read.schema(schema).parquet(path)
     # Published files write their headers in their own way (LocationID, Shape_Leng): case and underscores don't count.
     raw = spark.read.csv(path, header=True, multiLine=True, escape='"')
     plain = lambda name: name.replace("_", "").lower()
     named = {plain(c): c for c in raw.columns}
-    lacking = [f.name for f in schema.fields if plain(f.name) not in named]
+    lacking = [f.name for f in schema.fields if plain(f.name) not in named and f.name not in optional]
     if lacking:
         raise ValueError(f"{path} has no columns {', '.join(lacking)}")
-    return raw.select(*[raw[f"`{named[plain(f.name)]}`"].cast(f.dataType).alias(f.name) for f in schema.fields])
+    value = lambda name: F.nullif(raw[f"`{named[plain(name)]}`"], F.lit("")) if plain(name) in named else F.lit(None)
+    return raw.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -31,8 +34,11 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
-    """The zone file: Parquet, or the published CSV with quoted multi-line WKT."""
-    return _read(spark, path, ZONES_SCHEMA)
+    """The zone file: Parquet, or the published CSV with quoted multi-line WKT, with or without its two shape measures.
+
+    Texts come back unchanged, but that line breaks within them read as plain ones if the file's own lines end in CR LF.
+    """
+    return _read(spark, path, ZONES_SCHEMA, optional=("shape_leng", "shape_area"))
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
