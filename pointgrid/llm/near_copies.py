@@ -309,7 +309,7 @@ def near_copy_roots(documents: DataFrame, text: str = "text") -> DataFrame:
 def near_pairs(pairs: DataFrame, compared: DataFrame, weights: ShingleWeights) -> DataFrame:
     """The (key, head) pairs whose texts are near-copies; a pair that comes more than once is compared once."""
     pairs = pairs.groupBy(F.least("key", "head"), F.greatest("key", "head")).agg(F.max(F.struct("head", "key")).alias("pair")).select("pair.*").checkpoint()
-    head_texts = compared.join(pairs.select(F.col("head").alias("key")).distinct(), "key").toDF("head", "head_text").checkpoint()
+    head_texts = compared.join(pairs.select(F.col("head").alias("key")).distinct(), "key").toDF("head", "head_text")
     if (head_texts.agg(F.sum(F.octet_length("head_text"))).first()[0] or 0) <= BROADCAST_BYTES:
         # The other texts then needn't be sent to the heads, once for each pair.
         head_texts = F.broadcast(head_texts)
@@ -378,7 +378,7 @@ def in_turns(rows: DataFrame, roots: DataFrame) -> DataFrame:
     rows = rows.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     sizes = rows.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     place = F.col("n") * F.pmod(F.xxhash64("bucket", "key"), F.lit(1 << 30)) / (1 << 30)
-    return rows.join(sizes, ["bucket", "root"]).withColumn("turn", F.floor(F.log(1 + place) / F.log(F.lit(4)))).drop("n")
+    return rows.join(sizes, ["bucket", "root"]).withColumn("turn", F.floor(F.log(1 + place) / F.log(F.lit(16)))).drop("n")
 
 
 def rare_links(undecided: DataFrame, roots: DataFrame, weights: ShingleWeights) -> DataFrame:
@@ -440,13 +440,12 @@ def stars(links: DataFrame, block: int) -> DataFrame:
 
 
 def components(links: DataFrame, block: int = SMALL_ROWS) -> DataFrame:
-    """Connected groups of (a, b) links as (key, root), the root being a group's least key, roots included.
+    """Connected groups of stored (a, b) links as (key, root), the root being a group's least key, roots included.
 
     Every task first reduces its own links, which is all there is to do for up to `block` links. Beyond that, each turn
     hangs every node's greater neighbours, then its lesser ones, on its least neighbour, until nothing moves; paths
     shrink to stars in a number of turns that grows with the logarithm of their length.
     """
-    links = links.checkpoint()
     if links.count() <= block:
         return stars(links.coalesce(1), block).toDF("key", "root")
     edges = stars(links, block).where("a != b").toDF("u", "v").distinct().checkpoint()
