@@ -430,6 +430,12 @@ def trip_zones(spark: SparkSession, src_dir: str) -> DataFrame:
     return zones.trip_zones(p.trips_raw(), p.zones_raw())
 
 
+def zone_flows(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Number and median duration of the trips between every two zones, by their outlines."""
+    p = Project(spark, src_dir)
+    return zones.zone_flows(p.trips_raw(), p.zones_raw())
+
+
 def trip_geodesic_distance(spark: SparkSession, src_dir: str) -> DataFrame:
     """Great-circle distance between pickup and drop-off of every trip."""
     from pointgrid.functions.distance import great_circle_m

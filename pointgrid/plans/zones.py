@@ -11,6 +11,9 @@ from pointgrid.functions.wkt import coord_xs, coord_ys, rectangle_wkt, with_enve
 from pointgrid.plans.levels import envelope_diagonal, with_levels
 from pointgrid.sources.schemas import ZONE_TABLE_COLUMNS
 
+# The pickup and drop-off coordinates of a trip.
+FIXES = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
+
 
 def zone_envelopes(zones: DataFrame) -> DataFrame:
     """objectid, xmin, ymin, xmax, ymax of every zone outline (NULLs without pairs)."""
@@ -95,10 +98,41 @@ def trip_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Of several zones that hold a fix the one with the lowest objectid counts; without any, or without a fix, it is NULL.
     Every trip row stays. The zones' tiles are made once and serve both fixes.
     """
-    tiles = outline_tiles(zones)
-    fixes = [f"{end}_{c}" for end in ("pickup", "dropoff") for c in ("longitude", "latitude")]
-    out = with_outline(trips.select("trip_id", "pu_location_id", "do_location_id", *fixes), tiles, *fixes[:2], "pickup_objectid")
-    return with_outline(out, tiles, *fixes[2:], "dropoff_objectid").drop(*fixes)
+    zoned = with_trip_zones(trips.select("trip_id", "pu_location_id", "do_location_id", *FIXES), outline_tiles(zones))
+    return zoned.drop(*FIXES)
+
+
+def with_trip_zones(trips: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Adds pickup_objectid and dropoff_objectid, looked up in the zones' outline tiles."""
+    return with_outline(with_outline(trips, tiles, *FIXES[:2], "pickup_objectid"), tiles, *FIXES[2:], "dropoff_objectid")
+
+
+def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """from_objectid, to_objectid, n_trips, median_seconds for every pair of zones with trips from the first to the second.
+
+    A trip sent repeatedly counts once. The median is exact, over trips that end no earlier than they begin, and NULL
+    without any. It is found in two steps, as one pair may hold much of the table: counts per whole second tell in which
+    second the middle trips lie, and only the durations within it are put in order.
+    """
+    once = trips.select("trip_id", "pickup_datetime", "dropoff_datetime", *FIXES).dropDuplicates(["trip_id"])
+    pair = ["from_objectid", "to_objectid"]
+    zoned = with_trip_zones(once, outline_tiles(zones)).select(
+        F.col("pickup_objectid").alias(pair[0]), F.col("dropoff_objectid").alias(pair[1]),
+        (F.unix_micros("dropoff_datetime") - F.unix_micros("pickup_datetime")).alias("micros"),
+    )
+    timed = F.when(F.col("micros") >= 0, F.col("micros"))
+    counts = zoned.where("from_objectid is not null and to_objectid is not null").groupBy(*pair, timed.alias("micros")).agg(F.count("*").alias("n")).checkpoint()
+    flows = counts.groupBy(*pair).agg(F.sum("n").alias("n_trips"), F.coalesce(F.sum(F.when(F.col("micros").isNotNull(), F.col("n"))), F.lit(0)).alias("timed"))
+    durations = counts.where("micros is not null").withColumn("second", F.floor(F.col("micros") / 1_000_000))
+    seconds = durations.groupBy(*pair, "second").agg(F.sum("n").alias("held")).withColumn("upto", F.sum("held").over(Window.partitionBy(*pair).orderBy("second")))
+    # The places of the middle one or two trips, from 1.
+    middle = (F.floor((F.col("timed") + 1) / 2), F.floor(F.col("timed") / 2) + 1)
+    before = F.col("upto") - F.col("held")
+    near = seconds.join(flows, pair).where((before < middle[1]) & (F.col("upto") >= middle[0])).select(*pair, "second", "timed", before.alias("before"))
+    placed = durations.join(near, [*pair, "second"]).withColumn("place", F.col("before") + F.sum("n").over(Window.partitionBy(*pair, "second").orderBy("micros")))
+    median = sum(F.min(F.when(F.col("place") >= m, F.col("micros"))) for m in middle) / 2_000_000
+    medians = placed.groupBy(*pair).agg(median.alias("median_seconds"))
+    return flows.join(medians, pair, "left").select(*pair, "n_trips", "median_seconds")
 
 
 def zones_by_location(zone_table_df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from statistics import median
 
 import pytest
 
@@ -106,3 +107,19 @@ def test_trip_zones_equal_plain_ray_casting(spark, data_dir):
     trips = project.trips_raw().collect()
     expected = [(t.trip_id, t.pu_location_id, t.do_location_id, zone(t.pickup_longitude, t.pickup_latitude), zone(t.dropoff_longitude, t.dropoff_latitude)) for t in trips]
     assert sorted(map(str, map(tuple, jobs.trip_zones(spark, source).collect()))) == sorted(map(str, expected))
+
+
+def test_zone_flows_count_every_trip_once_and_give_exact_medians(spark, data_dir):
+    source = f"{data_dir}/odd"
+    zoned = {r.trip_id: (r.pickup_objectid, r.dropoff_objectid) for r in jobs.trip_zones(spark, source).collect()}
+    durations = {}
+    for t in {t.trip_id: t for t in jobs.Project(spark, source).trips_raw().collect()}.values():
+        if None not in zoned[t.trip_id]:
+            took = (t.dropoff_datetime - t.pickup_datetime).total_seconds() if t.dropoff_datetime else -1
+            durations.setdefault(zoned[t.trip_id], []).append(took)
+    rows = {(r.from_objectid, r.to_objectid): r for r in jobs.zone_flows(spark, source).collect()}
+    assert rows.keys() == durations.keys()
+    for pair, took in durations.items():
+        known = [s for s in took if s >= 0]
+        assert rows[pair].n_trips == len(took)
+        assert rows[pair].median_seconds == (pytest.approx(median(known), abs=1e-9) if known else None)
