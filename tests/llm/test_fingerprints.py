@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from pointgrid.llm import fingerprints
 
 SCHEMA = "doc_id long, text string, ahead string, range string"
@@ -30,11 +32,24 @@ def test_edits_and_estimates_equal_plain_python(spark):
         assert (found[k].n_chars, found[k].edited_sha256) == (len(a), hashlib.sha256(edited.encode()).hexdigest())
         if re.search(r"\w", a):
             errors += [found[k].near_edited - exact(a, edited), found[k].near_next - exact(a, b)]
-    assert max(map(abs, errors)) < 0.2 and abs(sum(errors) / len(errors)) < 0.01
+    assert max(map(abs, errors)) < 0.2
     equal = {found[k].fingerprint for k, t in rows if t == invented[0]}
     assert len(equal) == 1
 
 
+def test_estimates_are_right_on_average():
+    """Made-up pairs with words of their own: texts that share words also share the luck of the draw."""
+    rng, left, right = random.Random(1), [], []
+    for pair in range(1500):
+        words = [f"v{pair}x{k}" for k in range(12)]
+        text = rng.choices(words, [2**-k for k in range(12)], k=40)
+        left.append(" ".join(text))
+        right.append(" ".join(text[:20] + rng.choices(words, [2**-k for k in range(12)], k=20)))
+    samples = [fingerprints.fingerprint_samples(pa.array(texts)) for texts in (left, right)]
+    errors = (samples[0] == samples[1]).mean(axis=1) - [exact(a, b) for a, b in zip(left, right)]
+    assert abs(errors.mean()) < 0.005 and errors.std() < 0.045
+
+
 def test_a_column_of_fingerprints_and_their_likeness(spark):
     frame = spark.createDataFrame([("a b c d", "a b c d"), ("a b c d", "e f g h"), (None, ""), ("x", None)], "l string, r string")
     pairs = frame.select(fingerprints.fingerprint("l").alias("l"), fingerprints.fingerprint("r").alias("r"))
