@@ -108,10 +108,3 @@ class TableStore:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
         return path
-
-    def ensure(self, name: str, fingerprint: str, build, **write_args) -> str:
-        """Folder of a complete version built from these inputs; builds it when missing."""
-        path = self.path(name, fingerprint)
-        if path is None:
-            path = self.write(build(), name, fingerprint=fingerprint, **write_args)
-        return path
