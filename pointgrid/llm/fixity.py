@@ -7,48 +7,94 @@ and looks at records only where something is wrong.
 
 from __future__ import annotations
 
+import struct
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-#: Every record begins with this line; records are told apart by it, so a large file is read by many tasks.
-VERSION_LINE = "WARC/1.0\r\n"
+#: Every record is a gzip member of its own, as usual for .warc.gz files: these two bytes, this rest of the header, the data.
+MAGIC = b"\x1f\x8b"
+#: The header names a file, so that records can be told apart in the stored bytes and a large file is read by many tasks.
+HEADER = "\x08\x08\0\0\0\0\0\x03record.warc\0"
+#: A longer record goes on in further members. The last byte of a member, part of its length, is then always zero.
+MEMBER_BYTES = 1 << 23
 #: Reads local files without their checksum files, which would end the audit at the first damaged byte.
 UNCHECKED = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 #: Bytes of a lowest range, and ranges under a node.
-RANGE_BYTES, FAN_OUT = 1 << 16, 16
+RANGE_BYTES, FAN_OUT = 1 << 14, 16
 
 
-def write_warc(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", body: str = "html") -> None:
-    """Writes pages as WARC files in folders archive=N, one for each partition of the table, ordered by key.
+def pack_record(record: bytes) -> bytes:
+    """A record as gzip members, without the last zero byte."""
+    out = []
+    for at in range(0, len(record), MEMBER_BYTES):
+        part = record[at : at + MEMBER_BYTES]
+        # Only a record's first member has a file name.
+        head = b"\x08\0\0\0\0\0\0\x03" if at else HEADER.encode()
+        out += [MAGIC, head, zlib.compress(part, wbits=-15), struct.pack("<II", zlib.crc32(part), len(part))]
+    return b"".join(out)[:-1]
+
+
+def _packed(record: Column) -> Column:
+    def pack(records: pa.Array) -> pa.Array:
+        return pa.array((pack_record(r) for r in records.to_pylist()), pa.binary())
 
-    The files aren't compressed: a damaged byte then spoils one record, not all that follow. A null key, address or body is written as an empty one.
+    return F.arrow_udf(pack, "binary")(record)
+
+
+def warc_records(pages: DataFrame, key: str = "page_id", url: str = "url", body: str = "html") -> DataFrame:
+    """(archive, key, packed): each page as a WARC record that is compressed by itself, as `write_records` stores it.
+
+    Every partition of the table becomes an archive. A null key, address or body is written as an empty one.
     """
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     digest = F.md5(F.concat_ws("\n", text(key), text(url)).cast("binary"))
     uuid = F.concat_ws("-", *[F.substring(digest, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
     record = F.concat(
-        F.lit(VERSION_LINE + "WARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), uuid, F.lit(">\r\nWARC-Target-URI: "), text(url),
-        F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(text(body)), F.lit("\r\n\r\n"), text(body),
+        F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), uuid, F.lit(">\r\nWARC-Target-URI: "), text(url),
+        F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(text(body)), F.lit("\r\n\r\n"), text(body), F.lit("\r\n\r\n"),
     )
-    rows = pages.select(F.spark_partition_id().alias("archive"), F.col(key).alias("__key"), record.alias("value"))
-    # Two line ends close a record, as the format asks.
-    rows = rows.sortWithinPartitions("archive", "__key", "value").drop("__key")
-    rows.write.partitionBy("archive").options(lineSep="\r\n\r\n", compression="none").text(path)
+    return pages.select(F.spark_partition_id().alias("archive"), F.col(key).alias("key"), _packed(record.cast("binary")).alias("packed"))
+
+
+def write_records(records: DataFrame, path: str) -> None:
+    """Writes packed records as files in folders archive=N, in order of their keys; an empty table gives no files.
+
+    A damaged byte spoils one record, not all that follow, and any gzip reader unpacks a whole file.
+    """
+    rows = records.sortWithinPartitions("archive", "key", "packed").select("archive", F.col("packed").cast("string").alias("value"))
+    # The line end that the text writer puts after each record is the zero byte that the record still lacks.
+    rows.write.partitionBy("archive").options(lineSep="\0", compression="none").text(path)
+
+
+def write_warc(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", body: str = "html") -> None:
+    """Writes pages as WARC files, one for each partition of the table."""
+    write_records(warc_records(pages, key, url, body), path)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """(archive, offset, size, sha256) of the records of WARC files that `write_warc` wrote.
 
-    Offsets are bytes of the file. Records are hashed where they are read, and only their hashes move on.
+    Offset and size are bytes of the stored file, and the hash is that of the stored data, so damage of any kind shows.
+    Records are hashed where they are read, and only their hashes move on. A folder without archives gives no rows.
     """
-    lines = spark.read.options(lineSep=VERSION_LINE, **UNCHECKED).text(path)
-    lines = lines.select("archive", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), F.octet_length("value").alias("size"), F.sha2(F.col("value").cast("binary"), 256).alias("sha256"))
-    # Only lengths are summed in order, one archive's in a task; each line is followed by the next record's version line.
+    lines = spark.read.options(lineSep=HEADER, **UNCHECKED).text(path)
+    if "archive" not in lines.columns:
+        lines = lines.withColumn("archive", F.lit(None).cast("int"))
+    data = F.col("value").cast("binary")
+    # A line ends with the first two bytes of the next record.
+    own = F.when(F.endswith(data, F.lit(MAGIC)), F.octet_length("value") - len(MAGIC)).otherwise(F.octet_length("value"))
+    lines = lines.select(
+        "archive", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"),
+        F.octet_length("value").alias("length"), (own + len(MAGIC) + len(HEADER)).alias("size"), F.sha2(F.substring(data, F.lit(1), own), 256).alias("sha256"),
+    )
+    # Only lengths are summed in order, one archive's in a task.
     before = Window.partitionBy("archive").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, -1)
-    step = F.col("size") + len(VERSION_LINE)
-    lines = lines.withColumn("offset", F.coalesce(F.sum(step).over(before), F.lit(0)) - len(VERSION_LINE))
-    return lines.where("offset >= 0").select("archive", "offset", "size", "sha256")
+    start = F.coalesce(F.sum(F.col("length") + len(HEADER)).over(before), F.lit(0)) - len(HEADER) - len(MAGIC)
+    return lines.withColumn("offset", start).where("offset >= 0").select("archive", "offset", "size", "sha256")
 
 
 def _digest(parts: Column) -> Column:

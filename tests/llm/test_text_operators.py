@@ -1,5 +1,6 @@
 """Operators on small made-up tables with odd rows, against plain Python."""
 
+import gzip
 import random
 import re
 from collections import Counter
@@ -175,10 +176,11 @@ def test_graded_models_on_held_out_texts(spark):
 
 def test_audit_finds_altered_records(spark, tmp_path):
     pages = spark.range(0, 400, 1, 3).select(F.col("id").alias("page_id"), F.lit("http://x.example/").alias("url"), F.repeat(F.lit("é<p>"), 300).alias("html"))
-    # One page is corrupted on purpose.
-    hurt = pages.withColumn("html", F.when(F.col("page_id") == 77, F.regexp_replace("html", "^.", "è")).otherwise(F.col("html")))
-    fixity.write_warc(pages, f"{tmp_path}/a")
-    fixity.write_warc(hurt, f"{tmp_path}/b")
+    records = fixity.warc_records(pages)
+    # One stored record is corrupted on purpose.
+    hurt = records.withColumn("packed", F.when(F.col("key") == 77, F.overlay("packed", F.lit(b"made up"), F.lit(60))).otherwise(F.col("packed")))
+    fixity.write_records(records, f"{tmp_path}/a")
+    fixity.write_records(hurt, f"{tmp_path}/b")
     first, second = (fixity.read_warc(spark, f"{tmp_path}/{x}") for x in "ab")
     assert first.count() == 400
     found = fixity.audit(first, second).collect()
@@ -198,8 +200,8 @@ def test_audit_locates_damage_in_stored_files(spark, tmp_path):
     files = [next((tmp_path / "b" / f"archive={a}").glob("part-*")) for a in (0, 1)]
     first, second = (bytearray(f.read_bytes()) for f in files)
     for record in (20, 150):
-        first[places[0][record] + 500] ^= 0xFF
-    del second[places[1][190] + 500]
+        first[places[0][record] + 60] ^= 0xFF
+    del second[places[1][190] + 60]
     for file, data in zip(files, (first, second)):
         file.write_bytes(data)
     found = fixity.audit(*(fixity.read_warc(spark, f"{tmp_path}/{x}") for x in "ab")).collect()
@@ -218,3 +220,34 @@ def test_records_of_a_file_that_many_tasks_read(spark, tmp_path):
         assert fixity.read_warc(spark, f"{tmp_path}/a").orderBy("offset").collect() == whole
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_archives_are_plain_gzip_files_of_all_pages(spark, tmp_path, monkeypatch):
+    # A page that holds the start of a record, odd pages, and one that needs several gzip members.
+    bodies = ["WARC/1.0\r\nWARC-Type: resource", None, "", "same", "same", "".join(random.Random(4).choices("abcdefgh", k=9 << 20))]
+    rows = [(i if i != 3 else None, None if i == 1 else "http://x.example/", b, "clash") for i, b in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, archive string").coalesce(1)
+    fixity.write_warc(pages, f"{tmp_path}/a")
+    stored = next((tmp_path / "a" / "archive=0").glob("part-*")).read_bytes()
+    unpacked, found = gzip.decompress(stored), []
+    while unpacked:
+        head, unpacked = unpacked.split(b"\r\n\r\n", 1)
+        size = int(re.search(rb"Content-Length: (\d+)", head)[1])
+        found.append(unpacked[:size].decode())
+        assert unpacked[size : size + 4] == b"\r\n\r\n"
+        unpacked = unpacked[size + 4 :]
+    assert sorted(found) == sorted(b or "" for b in bodies)
+    records = fixity.read_warc(spark, f"{tmp_path}/a").orderBy("offset").collect()
+    assert len(records) == len(bodies)
+    assert [r.offset + r.size for r in records] == [r.offset for r in records[1:]] + [len(stored)]
+
+
+def test_audit_of_lost_last_records_and_empty_archives(spark, tmp_path):
+    pages = spark.range(0, 50, 1, 1).select(F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.col("id").cast("string").alias("html"))
+    fixity.write_warc(pages, f"{tmp_path}/a")
+    fixity.write_warc(pages.where("page_id < 48"), f"{tmp_path}/b")
+    fixity.write_warc(pages.limit(0), f"{tmp_path}/empty")
+    whole, cut, empty = (fixity.read_warc(spark, f"{tmp_path}/{x}") for x in ("a", "b", "empty"))
+    assert [r.status for r in fixity.audit(whole, cut).collect()] == ["missing"] * 2
+    assert fixity.audit(whole, empty).where("status = 'missing'").count() == 50
+    assert fixity.audit(empty, empty).count() == 0
