@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointgrid.boxes import LARGE_BOX, MID_BOX, SHAPE_WITH_HOLE, SMALL_BOX
-from pointgrid.operators.filters import box_filter, grid_filter, polygon_filter
+from pointgrid.operators.filters import box_filter, grid_filter, polygon_filter, resolve_geometry
 from pointgrid.operators.layout import (
     index_points,
     layout_plan,
@@ -27,7 +27,7 @@ from pointgrid.operators.layout import (
 from pointgrid.functions.grid import INDEX_LEVELS, finest_cell
 from pointgrid.operators.outlines import outline_tiles
 from pointgrid.plans import requests as rq
-from pointgrid.plans import sweeps, zones
+from pointgrid.plans import hotspots, sweeps, zones
 from pointgrid.plans.cleaning import judged_trips
 from pointgrid.plans.levels import grid_levels, level_rows
 from pointgrid.plans.nearest import nearest_to_requests
@@ -482,7 +482,7 @@ def strategy_comparison(spark: SparkSession, src_dir: str) -> DataFrame:
 def request_match_counts(spark: SparkSession, src_dir: str) -> DataFrame:
     """Exact answer size of every logged request's box."""
     p = Project(spark, src_dir)
-    return rq.request_match_counts(p.requests(), p.point_table(), p.zone_table())
+    return rq.request_match_counts(p.requests(), p.point_table(), p.rollup_table(), p.zone_table(), p.levels())
 
 
 def nearest_trips(spark: SparkSession, src_dir: str, k: int = 10) -> DataFrame:
@@ -503,6 +503,14 @@ def cell_counts(spark: SparkSession, src_dir: str, level: int = 12) -> DataFrame
     return sweeps.cell_counts(Project(spark, src_dir).index_table(), level)
 
 
+def pickup_hotspots(spark: SparkSession, src_dir: str, geom: str = MID_BOX) -> DataFrame:
+    """Hot-spot score of every place and day with pickups around a geometry's box; a text without coordinates is an error."""
+    box = resolve_geometry(spark, geom)
+    if box.xmin is None:
+        raise ValueError(f"no coordinates in {geom!r}")
+    return hotspots.pickup_hotspots(Project(spark, src_dir).point_table(), box.xmin, box.ymin, box.xmax, box.ymax)
+
+
 def box_count_bounds(spark: SparkSession, src_dir: str, geom: str = MID_BOX) -> DataFrame:
     """Lower and upper bound of a box's trip count from stored per-cell counts."""
     p = Project(spark, src_dir)

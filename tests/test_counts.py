@@ -1,12 +1,16 @@
 """What is answered from stored counts equals what the trips themselves give."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from planutil import plan_text
 from pointgrid import jobs
 from pointgrid.boxes import LARGE_BOX, MID_BOX, SMALL_BOX
 from pointgrid.operators.filters import box_filter, grid_filter
+from pointgrid.operators.layout import index_points
 from pointgrid.plans import requests as rq
+from pointgrid.plans import sweeps
 from pointgrid.plans.benchmark import run_measured
 
 
@@ -62,3 +66,20 @@ def test_sql_grid_filter_reads_little_and_returns_the_grid_filters_rows(spark, s
         assert set(map(str, box_filter(p.point_table(), geom).collect())) <= set(found)
     _, _, read = run_measured(lambda: ask(SMALL_BOX))
     assert read < 0.05 * p.trips_raw().count()
+
+
+def test_request_counts_test_only_trips_on_the_borders(spark, sf01):
+    """Made-up trips, some with impossible fixes, and boxes up to and beyond the whole world."""
+    rng = random.Random(3)
+    points = [(rng.gauss(-74, 0.1), rng.gauss(40.7, 0.1)) for _ in range(3000)] + [(0.0, 0.0)] * 500
+    points += [(-74.0, 40.7)] * 50 + [(999.0, 40.7), (-74.0, 95.0), (None, 40.7), (float("nan"), 40.7), (180.0, 90.0), (-180.0, -90.0), (250.0, 3.0)]
+    trips = spark.createDataFrame(points, "pickup_longitude double, pickup_latitude double")
+    boxes = [(-180, -90, 180, 90), (-1000, -1000, 1000, 1000), (200, 0, 300, 5), (-74, 40.7, -74, 40.7), (-74.1, 40.6, -73.9, 40.8), (-180, 40.7, 180, 40.71), (0, 0, 0, 0)]
+    boxes += [(x, y, x + rng.random() / 4, y + rng.random() / 4) for x, y in points[:40]]
+    rows = [(i, "box", f"POLYGON(({b[0]!r} {b[1]!r}, {b[2]!r} {b[3]!r}))") for i, b in enumerate(boxes)] + [(100, "box", "no box"), (101, "box", None), (102, "random_zone", None)]
+    asked = spark.createDataFrame(rows, "request_id long, request_kind string, query_geom string").withColumns({"location_id": F.lit(None).cast("long"), "strategy": F.lit("bbox")})
+    p = jobs.Project(spark, sf01)
+    rollup = sweeps.cell_count_rollup(index_points(trips))
+    found = {r.request_id: r.n_trips for r in rq.request_match_counts(asked, trips, rollup, p.zone_table(), p.levels()).collect()}
+    inside = lambda p, b: p[0] is not None and b[0] <= p[0] <= b[2] and b[1] <= p[1] <= b[3]
+    assert found == {i: sum(inside(p, b) for p in points) for i, b in enumerate(boxes)} | {100: 0, 101: 0}
