@@ -2,7 +2,8 @@
 
 Each task sorts the word positions of its documents into a suffix array and looks up every suffix of every benchmark
 text by binary search. Only positions from which the benchmark's own vocabulary runs on for a whole window can match,
-so only those are sorted; that leaves out no match.
+so only those are sorted; that leaves out no match. Windows that follow each other in the document and in an item then make
+up the longest matches, each with its place in both.
 """
 
 from __future__ import annotations
@@ -23,17 +24,25 @@ WINDOW = 13
 WORDS_PER_HIT = 20
 #: Benchmark texts are sent to the tasks in blocks of at most this many bytes, one pass over the documents for each.
 BLOCK_BYTES = 32 << 20
+#: Pairs of a place in a document and one in a benchmark text that are looked at together.
+PAIRS_AT_ONCE = 1 << 21
 
 
 @dataclass
 class Needles:
-    """A block of benchmark texts: vocabulary, distinct windows in order, and which items hold each window."""
+    """A block of benchmark texts: vocabulary, distinct windows in order, and where each window stands.
+
+    `places` are word numbers over the whole block with a gap after each item, those of window w from `place_starts[w]` on.
+    `firsts` are the numbers of the items' first words, `sizes` their lengths in words.
+    """
 
     vocabulary: np.ndarray
     windows: np.ndarray
     lengths: np.ndarray
-    item_starts: np.ndarray
-    items: np.ndarray
+    place_starts: np.ndarray
+    places: np.ndarray
+    firsts: np.ndarray
+    sizes: np.ndarray
     names: list[str]
 
 
@@ -71,8 +80,11 @@ def needles(items: list[tuple[str, str]]) -> Needles:
     lengths = np.minimum(left[begins], WINDOW)
     keys = _keys(ids, begins, lengths)
     windows, first, which = np.unique(keys, return_index=True, return_inverse=True)
-    pairs = np.unique(np.stack([which, rows[begins]], 1), axis=0) if len(begins) else np.zeros((0, 2), np.int64)
-    return Needles(vocabulary, windows, lengths[first], np.searchsorted(pairs[:, 0], np.arange(len(windows) + 1)), pairs[:, 1], [n for n, _ in items])
+    order = np.argsort(which, kind="stable")
+    counts = np.bincount(rows, minlength=len(items))
+    firsts = np.cumsum(counts) - counts + np.arange(len(items))
+    places = (begins + rows[begins])[order]
+    return Needles(vocabulary, windows, lengths[first], np.searchsorted(which[order], np.arange(len(windows) + 1)), places, firsts, counts, [n for n, _ in items])
 
 
 def find(chunk: texts.Chunk, words: texts.Tokens, hashes: np.ndarray, block: Needles) -> tuple[np.ndarray, np.ndarray]:
@@ -118,77 +130,117 @@ def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[s
     yield block
 
 
-MATCHES = "struct<n_words: long, spans: array<long>, items: array<string>>"
+def _runs(shift: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Joins stretches of window starts (first, past-the-last) that follow each other with the same shift."""
+    order = np.lexsort((start, shift))
+    shift, start, stop = shift[order], start[order], stop[order]
+    new = np.flatnonzero(np.append(True, (shift[1:] != shift[:-1]) | (start[1:] != stop[:-1]))) if len(shift) else order
+    return shift[new], start[new], stop[np.append(new[1:], len(stop)) - 1] if len(new) else stop
+
+
+def longest_matches(positions: np.ndarray, which: np.ndarray, rows: np.ndarray, block: Needles) -> tuple[np.ndarray, np.ndarray]:
+    """The longest matches that occurrences of windows make up, and every (row, item) with an occurrence.
+
+    Matches are rows of start, end, item and the start's word number in the item. A match may continue in either text
+    only with another word.
+    """
+    order = np.argsort(positions, kind="stable")
+    positions, which = positions[order], which[order]
+    counts = block.place_starts[which + 1] - block.place_starts[which]
+    parts, pairs = [], [np.zeros((0, 2), np.int64)]
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // PAIRS_AT_ONCE)) + 1
+    for low, high in zip([0, *cuts], [*cuts, len(positions)]):
+        some = counts[low:high]
+        at = np.repeat(block.place_starts[which[low:high]] - np.cumsum(some) + some, some) + np.arange(some.sum())
+        place, start = block.places[at], np.repeat(positions[low:high], some)
+        items = np.searchsorted(block.firsts, place, "right") - 1
+        pairs.append(np.unique(np.stack([rows[start], items], 1), axis=0))
+        parts.append(_runs(place - start, start, start + 1))
+    shift, start, stop = _runs(*map(np.concatenate, zip(*parts)))
+    place = shift + start
+    items = np.searchsorted(block.firsts, place, "right") - 1
+    # All windows of an item are equally long: an item shorter than a window is a single one.
+    lengths = np.minimum(block.sizes[items], WINDOW)
+    return np.stack([start, stop - 1 + lengths, items, place - block.firsts[items]], 1), np.unique(np.concatenate(pairs), axis=0)
+
+
+MATCH = "struct<start: long, end: long, item: string, item_start: long>"
+FOUND = f"struct<n_words: long, n_hit: long, matches: array<{MATCH}>, items: array<string>>"
+FOUND_ARROW = pa.struct([
+    ("n_words", pa.int64()), ("n_hit", pa.int64()),
+    ("matches", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("item", pa.string()), ("item_start", pa.int64())]))),
+    ("items", pa.list_(pa.string())),
+])
+
+
+def _uncovered(matches: list[tuple[int, int, str, int]]) -> tuple[list[tuple[int, int, str, int]], int]:
+    """The matches that don't lie within others, in order, and the number of words in them."""
+    out, reached, hit = [], 0, 0
+    for match in sorted(matches, key=lambda m: (m[0], -m[1], *m[2:])):
+        if match[1] > reached:
+            hit += match[1] - max(match[0], reached)
+            reached = match[1]
+            out.append(match)
+    return out, hit
 
 
 def _matcher(shared):
-    """Adds a block's matches to those found before. Spans are alternating first and past-the-last word numbers."""
+    """Adds a block's matches to those found before."""
 
-    @F.arrow_udf(MATCHES)
+    @F.arrow_udf(FOUND)
     def match(column: pa.Array, earlier: pa.Array) -> pa.Array:
         block, before, out = shared.value, earlier.to_pylist(), []
         for chunk, words, hashes in _words(column):
             counts = np.bincount(words.rows, minlength=chunk.rows)
             first = np.cumsum(counts) - counts
-            positions, which = find(chunk, words, hashes, block)
-            hits = np.zeros(len(hashes) + 1, np.int64)
-            np.add.at(hits, positions, 1)
-            np.add.at(hits, positions + block.lengths[which], -1)
-            hit = np.cumsum(hits)[:-1] > 0
-            # A row's matches never reach into the next row, but two rows' spans may touch.
-            edge = np.append(True, words.rows[1:] != words.rows[:-1]) if len(hit) else hit
-            begins = np.flatnonzero(hit & (edge | ~np.append(False, hit[:-1])))
-            stops = np.flatnonzero(hit & np.append((edge | ~hit)[1:], True)) + 1
-            by_row = np.searchsorted(words.rows[begins], np.arange(chunk.rows + 1)) if len(begins) else np.zeros(chunk.rows + 1, int)
-            pairs = np.unique(np.stack([words.rows[positions], which], 1), axis=0)
+            matches, pairs = longest_matches(*find(chunk, words, hashes, block), words.rows, block)
+            matches = matches[np.lexsort((-matches[:, 1], matches[:, 0]))]
+            # Drops what lies within an earlier match, but keeps equal matches in several items for a choice by name.
+            ends = np.maximum.accumulate(matches[:, 1])
+            new = np.append(True, ends[1:] > ends[:-1])[: len(ends)]
+            matches = matches[new | np.append(False, (matches[1:, :2] == matches[:-1, :2]).all(1))[: len(ends)]]
+            match_rows = np.searchsorted(matches[:, 0], np.append(first, len(hashes)))
             pair_rows = np.searchsorted(pairs[:, 0], np.arange(chunk.rows + 1))
             for row in range(chunk.rows):
                 old = before[chunk.first_row + row]
-                spans, items = (old["spans"], old["items"]) if old else ([], [])
-                if by_row[row] < by_row[row + 1]:
-                    part = slice(by_row[row], by_row[row + 1])
-                    spans = _merged([*zip(spans[::2], spans[1::2]), *zip((begins[part] - first[row]).tolist(), (stops[part] - first[row]).tolist())])
-                    windows = pairs[pair_rows[row] : pair_rows[row + 1], 1]
-                    numbers = np.unique(np.concatenate([block.items[block.item_starts[w] : block.item_starts[w + 1]] for w in windows]))
-                    items = sorted({*items, *(block.names[i] for i in numbers)})
-                out.append({"n_words": int(counts[row]), "spans": spans, "items": items})
-        return pa.array(out, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.int64())), ("items", pa.list_(pa.string()))]))
+                found = [(m["start"], m["end"], m["item"], m["item_start"]) for m in old["matches"]] if old else []
+                items = old["items"] if old else []
+                if pair_rows[row] < pair_rows[row + 1]:
+                    own = matches[match_rows[row] : match_rows[row + 1]].tolist()
+                    found += [(a - int(first[row]), b - int(first[row]), block.names[i], at) for a, b, i, at in own]
+                    items = sorted({*items, *(block.names[i] for i in pairs[pair_rows[row] : pair_rows[row + 1], 1])})
+                found, hit = _uncovered(found)
+                found = [dict(zip(("start", "end", "item", "item_start"), m)) for m in found]
+                out.append({"n_words": int(counts[row]), "n_hit": hit, "matches": found, "items": items})
+        return pa.array(out, FOUND_ARROW)
 
     return match
 
 
-def _merged(spans: list[tuple[int, int]]) -> list[int]:
-    out: list[int] = []
-    for start, stop in sorted(spans):
-        if out and start <= out[-1]:
-            out[-1] = max(out[-1], stop)
-        else:
-            out += [start, stop]
-    return out
-
-
 def find_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Adds n_words, n_hit, matched_spans, matched_items and contaminated to every document.
+    """Adds n_words, n_hit, matches, matched_items and contaminated to every document.
 
     Words are runs of letters and digits with A-Z in lower case. A word is hit if it lies in an occurrence of WINDOW
-    consecutive words of a benchmark text, or of a whole shorter one. `matched_spans` are the longest verbatim
-    stretches as alternating first and past-the-last word numbers, `matched_items` the items found, sorted as strings.
+    consecutive words of a benchmark text, or of a whole shorter one. `matches` are the longest verbatim matches: start and
+    end (past the last) as word numbers of the document, the item, and the start in the item. A match within another isn't
+    listed, and of equal ones in several items only the first. `matched_items` has all items found, sorted as strings.
     A document is contaminated if it has a hit and at least one word of WORDS_PER_HIT is hit. Null and empty texts have
     no words. Columns of the same names in the input are replaced.
     """
     found = "__matches"
-    frame = documents.withColumn(found, F.lit(None).cast(MATCHES))
+    frame = documents.withColumn(found, F.lit(None).cast(FOUND))
+    shared = None
     for number, block in enumerate(_blocks(benchmark, item, item_text)):
         if number:
             # Only one block's index has to fit into a task's memory at a time.
             frame = frame.checkpoint()
+            shared.unpersist()
         shared = documents.sparkSession.sparkContext.broadcast(needles(block))
         frame = frame.withColumn(found, _matcher(shared)(F.col(text), F.col(found)))
-    spans = F.col(f"{found}.spans")
     new = {
         "n_words": F.col(f"{found}.n_words"),
-        "n_hit": F.aggregate(F.transform(spans, lambda x, i: F.when(i % 2 == 0, -x).otherwise(x)), F.lit(0).cast("long"), lambda a, b: a + b),
-        "matched_spans": spans,
+        "n_hit": F.col(f"{found}.n_hit"),
+        "matches": F.col(f"{found}.matches"),
         "matched_items": F.col(f"{found}.items"),
     }
     keep = [f"`{c}`" for c in documents.columns if c.lower() not in {*new, "contaminated"}]

@@ -71,7 +71,7 @@ def benchmark_contamination(spark: SparkSession, src_dir: str) -> DataFrame:
     items = F.col("matched_items")
     return found.select(
         "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.concat_ws(",", items).cast("binary"), 256).alias("items_sha256"), "contaminated", "matched_spans",
+        F.sha2(F.concat_ws(",", items).cast("binary"), 256).alias("items_sha256"), "contaminated", "matches",
     )
 
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,13 +59,68 @@ def test_contamination_marks_benchmark_passages(spark):
     items = spark.createDataFrame([(1, passage), (2, "short, item"), (3, None), (4, "..."), (10, passage)], "item_id long, text string")
     found = {r.doc_id: r for r in contamination.find_contamination(documents(spark, texts), items).where("doc_id is not null").collect()}
     first = len(ODD)
-    assert (found[first].n_words, found[first].n_hit, found[first].matched_items, found[first].matched_spans) == (22, 20, ["1", "10"], [1, 21])
+    assert (found[first].n_words, found[first].n_hit, found[first].matched_items, found[first].matches) == (22, 20, ["1", "10"], [(1, 21, "1", 0)])
     assert [found[first + k].n_hit for k in (1, 2, 3)] == [13, 0, 2]
     assert {i for i, r in found.items() if r.contaminated} == {first, first + 1, first + 3}
     kept = contamination.drop_contaminated(documents(spark, texts), items)
     assert kept.count() == len(texts) - 3 and kept.columns == documents(spark, texts).columns
 
 
+def test_longest_matches_equal_a_plain_search(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [[f"w{rng.randrange(40)}" for _ in range(60)] for _ in range(6)] + [["a"] * 15, ["b", "c"], ["a"], []]
+    items += [items[0][5:50], items[1]]
+
+    def invented_text():
+        words = []
+        for _ in range(rng.randrange(6)):
+            item = rng.choice(items)
+            start = rng.randrange(len(item) + 1)
+            words += item[start : start + rng.randrange(50)] + [f"w{rng.randrange(40)}" for _ in range(rng.randrange(3))]
+        return words
+
+    def by_hand(words):
+        found = []
+        for start in range(len(words)):
+            for name, item in enumerate(items):
+                for at in range(len(item)):
+                    size = 0
+                    while start + size < len(words) and at + size < len(item) and words[start + size] == item[at + size]:
+                        size += 1
+                    if size and size >= min(13, len(item)):
+                        found.append((start, start + size, str(name), at))
+        longest, reached = [], 0
+        for match in sorted(found, key=lambda m: (m[0], -m[1], *m[2:])):
+            if match[1] > reached:
+                longest.append(match)
+                reached = match[1]
+        return longest, len({w for a, b, *_ in found for w in range(a, b)}), sorted({m[2] for m in found})
+
+    texts = [invented_text() for _ in range(150)] + [["a"] * 200, ["b", "c"] * 20]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    frame = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string").coalesce(2)
+    expected = [by_hand(x) for x in texts]
+    assert sum(len(m) for m, _, _ in expected) > 200
+    for block_bytes in (contamination.BLOCK_BYTES, 700):
+        monkeypatch.setattr(contamination, "BLOCK_BYTES", block_bytes)
+        rows = contamination.find_contamination(frame, table).orderBy("doc_id").collect()
+        assert [([tuple(m) for m in r.matches], r.n_hit, r.matched_items) for r in rows] == expected
+    assert contamination.find_contamination(frame.limit(0), table).count() == 0
+    assert contamination.find_contamination(frame, table.limit(0)).where("n_hit > 0 or contaminated").count() == 0
+
+
+def test_matches_found_in_parts_equal_those_found_at_once(monkeypatch):
+    rng = random.Random(9)
+    block = contamination.needles([("x", " ".join(rng.choice("ab") for _ in range(300))), ("y", "a " * 40)])
+    text = "a " * 60 + " ".join(rng.choice("ab") for _ in range(3000)) + " " + block.names[0]
+    chunk, words, hashes = next(contamination._words(pa.array([text, "b " + text], pa.large_string())))
+    found = contamination.find(chunk, words, hashes, block)
+    whole = contamination.longest_matches(*found, words.rows, block)
+    monkeypatch.setattr(contamination, "PAIRS_AT_ONCE", 50)
+    parts = contamination.longest_matches(*found, words.rows, block)
+    assert len(whole[0]) and all((a == b).all() for a, b in zip(whole, parts))
+
+
 def test_contamination_in_blocks_equals_one_block(spark, monkeypatch):
     texts = invented(60)
     items = spark.createDataFrame([(i, " ".join(t.split()[:20])) for i, t in enumerate(texts[::7])], "item_id long, text string")
