@@ -162,16 +162,22 @@ def stored_count_bounds(rollup: DataFrame, boxes: DataFrame, keys: list[str], ma
 
     ``boxes`` has the keys, level, xmin..ymax and the cover as quad and gx0..gy1. upper counts the trips in all cells that
     meet the box, lower those in cells wholly inside it. Boxes without trips in their cells give no row. Each box is cut into
-    a few tiles of about its size, however many cells it covers, and every stored count is looked up once per tile size.
+    a few tiles of about its size, however many cells it covers, and every stored count is looked up once per tile size of its level.
     """
     tiles = explode_tiles(box_tiles_from_cells(boxes.where("gx0 is not null"))).checkpoint()
     sizes = tiles.groupBy("level", "t").count().collect()  # at most one row per grid level and tile level
     tiles = F.broadcast(tiles) if sum(r["count"] for r in sizes) <= max_broadcast_tiles else tiles
-    levels, ladder = sorted({int(r["level"]) for r in sizes}), sorted({int(r["t"]) for r in sizes})
-    counts = rollup.where(F.col("level").isin(levels)).select(F.col("level").cast("bigint").alias("level"), "cell", "n_trips", quad_level_of(F.col("level")).alias("q"))
+    ladder: dict[int, list[int]] = {}
+    for r in sizes:
+        ladder.setdefault(int(r["level"]), []).append(int(r["t"]))
+    counts = rollup.where(F.col("level").isin(list(ladder))).select(F.col("level").cast("bigint").alias("level"), "cell", "n_trips", quad_level_of(F.col("level")).alias("q"))
     x, y = grid_position(F.col("cell"), F.col("q"))
     first = shift_left(F.col("cell"), (F.lit(FINEST) - F.col("q")) * 2)
-    places = F.array(*[F.struct(F.lit(t).alias("t"), F.shiftright(first, 2 * (FINEST - t)).alias("tile")) for t in ladder]).cast("array<struct<t: int, tile: bigint>>")
+    # A count is looked up only at the tile sizes that boxes of its own level have.
+    places = F.lit(None).cast("array<struct<t: int, tile: bigint>>")
+    for level, used in ladder.items():
+        tiled = F.array(*[F.struct(F.lit(t).alias("t"), F.shiftright(first, 2 * (FINEST - t)).alias("tile")) for t in used])
+        places = F.when(F.col("level") == level, tiled).otherwise(places)
     counts = counts.select("level", "n_trips", x.alias("x"), y.alias("y"), F.inline(places))
     met = F.col("x").between(F.col("gx0"), F.col("gx1")) & F.col("y").between(F.col("gy0"), F.col("gy1"))
     inside = wholly_inside(F.col("x"), F.col("y"), F.lit(360.0) / F.pow(F.lit(2.0), "quad"), *[F.col(c) for c in BOX])
