@@ -1,12 +1,14 @@
 """What is answered from stored counts equals what the trips themselves give."""
 
 import random
+import shutil
 
 from pyspark.sql import functions as F
 
 from planutil import plan_text
 from pointgrid import jobs
 from pointgrid.boxes import LARGE_BOX, MID_BOX, SMALL_BOX
+from pointgrid.operators.counts import BOUNDS, count_in_boxes
 from pointgrid.operators.filters import box_filter, grid_filter
 from pointgrid.operators.layout import index_points
 from pointgrid.plans import requests as rq
@@ -83,3 +85,20 @@ def test_request_counts_test_only_trips_on_the_borders(spark, sf01):
     found = {r.request_id: r.n_trips for r in rq.request_match_counts(asked, trips, rollup, p.zone_table(), p.levels()).collect()}
     inside = lambda p, b: p[0] is not None and b[0] <= p[0] <= b[2] and b[1] <= p[1] <= b[3]
     assert found == {i: sum(inside(p, b) for p in points) for i, b in enumerate(boxes)} | {100: 0, 101: 0}
+
+
+def test_blocks_of_points_and_boxes_count_each_point_once(spark):
+    rng = random.Random(5)
+    points = [(float(rng.randrange(12)), float(rng.randrange(12)), rng.randrange(1, 4)) for _ in range(300)]
+    odd = [(None, 1.0, 9), (1.0, float("nan"), 9), (1e300, 1.0, 2)]
+    boxes = [(float(x), float(y), float(x + rng.randrange(6)), float(y + rng.randrange(6))) for x in range(8) for y in range(8)] + [(0.0, 0.0, float("inf"), 5.0)]
+    found = count_in_boxes(spark.createDataFrame(points + odd, "x double, y double, n int"), spark.createDataFrame(boxes, ", ".join(f"{c} double" for c in BOUNDS)), block_rows=20)
+    inside = lambda b: sum(n for x, y, n in points + odd[2:] if b[0] <= x <= b[2] and b[1] <= y <= b[3])
+    assert {tuple(r)[:4]: r.n for r in found.collect()} == {b: inside(b) for b in boxes if inside(b)}
+
+
+def test_request_counts_need_no_stored_trips(spark, data_dir, tmp_path):
+    source = shutil.copytree(f"{data_dir}/sf0.001", tmp_path / "tables")
+    p = jobs.Project(spark, str(source))
+    assert jobs.request_match_counts(spark, str(source)).where("n_trips > 0").count() > 0
+    assert p.store.path("trips", p.fingerprint(jobs.TRIPS) + "z") is None
