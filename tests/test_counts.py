@@ -102,3 +102,10 @@ def test_request_counts_need_no_stored_trips(spark, data_dir, tmp_path):
     p = jobs.Project(spark, str(source))
     assert jobs.request_match_counts(spark, str(source)).where("n_trips > 0").count() > 0
     assert p.store.path("trips", p.fingerprint(jobs.TRIPS) + "z") is None
+
+
+def test_request_costs_need_no_indexed_trips(spark, data_dir, tmp_path):
+    source = shutil.copytree(f"{data_dir}/sf0.001", tmp_path / "tables")
+    p = jobs.Project(spark, str(source))
+    assert jobs.request_level_cost(spark, str(source)).where("n_candidates > 0").count() > 0
+    assert p.store.path("trips_indexed", p.fingerprint(jobs.TRIPS) + "i") is None
