@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointgrid.boxes import LARGE_BOX, MID_BOX, SHAPE_WITH_HOLE, SMALL_BOX
@@ -25,6 +25,7 @@ from pointgrid.operators.layout import (
     zorder_points,
 )
 from pointgrid.functions.grid import INDEX_LEVELS, finest_cell
+from pointgrid.operators.limits import take_rows
 from pointgrid.operators.outlines import outline_tiles
 from pointgrid.plans import requests as rq
 from pointgrid.plans import hotspots, sweeps, zones
@@ -162,27 +163,6 @@ class Project:
         return self.spark.read.parquet(self.store.write(df, name))
 
 
-def take_rows(df: DataFrame, n: int) -> DataFrame:
-    """Exactly min(n, rows) rows of ``df``, without sending them through one task.
-
-    Rows are numbered within their input partition. Running totals of the
-    partitions' counts tell which partition the last row comes from, and a literal
-    filter keeps the rows up to there. The input must be a deterministic scan.
-    """
-    mid = F.monotonically_increasing_id()
-    tagged = df.withColumn("__mid", mid).withColumn("__part", F.shiftright("__mid", 33))
-    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("rows"))
-    # One short row for each partition of the input.
-    totals = counts.withColumn("upto", F.sum("rows").over(Window.orderBy("__part")))
-    last = totals.where(F.col("upto") > n).agg(F.min(F.struct("__part", "rows", "upto")).alias("last")).first()["last"]
-    if last is None:
-        return df
-    cut, rest = last["__part"], n - (last["upto"] - last["rows"])
-    idx = F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))
-    keep = (F.col("__part") < F.lit(cut)) | ((F.col("__part") == F.lit(cut)) & (idx < F.lit(rest)))
-    return tagged.where(keep).drop("__mid", "__part")
-
-
 # ---------------------------------------------------------------------------
 # table builds
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointgrid.functions.distance import EARTH_RADIUS_M
 from pointgrid.functions.grid import FINEST, INDEX_LEVELS, QUAD_LEVELS
 from pointgrid.functions.wkt import PAIR
+from pointgrid.operators.limits import take_rows
 from pointgrid.plans.levels import level_sql_case
 from pointgrid.sources.schemas import TRIP_COLUMNS
 
@@ -27,6 +28,8 @@ POINT_VIEW = "pointgrid_trips"
 INDEX_VIEW = "pointgrid_trips_indexed"
 ZONE_VIEW = "pointgrid_zones"
 LEVEL_VIEW = "pointgrid_grid_levels"
+# Largest row limit left to SQL's LIMIT, which sends its rows through one task.
+MAX_PAGE_ROWS = 100_000
 
 
 def _spread_sql(v: str) -> str:
@@ -170,13 +173,15 @@ def register_functions(spark: SparkSession, project) -> None:
 def run_filter_trips(spark: SparkSession, project, query_geom: str | None, row_limit: int | None) -> DataFrame:
     """``SELECT * FROM filter_trips(:query_geom) LIMIT :row_limit`` with named parameters.
 
-    A NULL or 0 limit returns every row; a negative limit is an error.
+    A NULL or 0 limit returns every row; a negative limit is an error. SQL's LIMIT sends its rows through one task, so
+    more than ``MAX_PAGE_ROWS`` are taken from the same statement without it, by the row counts of its partitions.
     """
     register_functions(spark, project)
     if row_limit is not None and row_limit < 0:
         raise ValueError(f"row_limit must not be negative, got {row_limit}")
-    if not row_limit:
-        return spark.sql("SELECT * FROM filter_trips(:query_geom)", args={"query_geom": query_geom})
+    if not row_limit or row_limit > MAX_PAGE_ROWS:
+        rows = spark.sql("SELECT * FROM filter_trips(:query_geom)", args={"query_geom": query_geom})
+        return take_rows(rows, int(row_limit)) if row_limit else rows
     return spark.sql(
         "SELECT * FROM filter_trips(:query_geom) LIMIT :row_limit",
         args={"query_geom": query_geom, "row_limit": int(row_limit)},

@@ -1,6 +1,10 @@
 from pyspark.sql import functions as F
 
+from planutil import plan_text
+from pointgrid import jobs
+from pointgrid.boxes import LARGE_BOX
 from pointgrid.operators.limits import number_rows, rank_within_groups
+from pointgrid.sql import functions
 
 
 def _groups(spark):
@@ -39,3 +43,11 @@ def test_number_rows_equals_a_sort_of_all_rows(spark):
 def test_number_rows_of_an_empty_frame_is_empty(spark):
     df = spark.createDataFrame([], "k int")
     assert number_rows(df, ["k"]).count() == 0
+
+
+def test_a_large_sql_row_limit_is_exact_without_one_task_for_all_rows(spark, sf01, monkeypatch):
+    full = jobs.filter_trips_sql(spark, sf01, LARGE_BOX).count()
+    monkeypatch.setattr(functions, "MAX_PAGE_ROWS", 100)
+    for limit in (101, full - 1, full, full + 1):
+        found = jobs.filter_trips_sql(spark, sf01, LARGE_BOX, limit)
+        assert found.count() == min(limit, full) and "Limit" not in plan_text(found)
