@@ -5,6 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from planutil import plan_text
 from pointgrid import jobs
 from pointgrid.boxes import MID_BOX, SMALL_BOX
 from pointgrid.operators.filters import box_filter
@@ -44,6 +45,13 @@ def test_copies_that_differ_leave_a_usable_one(spark):
     assert judged.where("trip_id = 4").first().reason == "no fix"
 
 
+def test_only_repeated_trips_are_brought_together(spark):
+    rows = [(i, -73.0, 40.0) for i in range(500)] + [(7, None, 40.0), (None, -73.0, 40.0), (None, -73.0, 40.0)]
+    judged = judged_trips(spark.createDataFrame(rows, "trip_id long, pickup_longitude double, pickup_latitude double"))
+    assert sorted(map(str, judged.collect())) == sorted(f"Row(trip_id={i}, pickup_longitude=-73.0, pickup_latitude=40.0, reason=None)" for i in [*range(500), None])
+    assert "LeftAnti" in plan_text(judged)
+
+
 def test_sample_filter_reads_the_stored_sample(spark, sf01):
     points = jobs.Project(spark, sf01).point_table()
     assert bag(jobs.sample_box_filter(spark, sf01).collect()) == bag(box_filter(points, MID_BOX).collect())
