@@ -68,36 +68,33 @@ QUAD_LEVELS: tuple[int, ...] = tuple(_quad_level(r) for r in range(INDEX_LEVELS)
 # The finest quad level: the level of the stored cell id.
 FINEST = QUAD_LEVELS[-1]
 
-_SPREAD = (
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-)
-
-_COMPACT = (
-    (1, 0x3333333333333333),
-    (2, 0x0F0F0F0F0F0F0F0F),
-    (4, 0x00FF00FF00FF00FF),
-    (8, 0x0000FFFF0000FFFF),
-    (16, 0x00000000FFFFFFFF),
-)
+# For every byte: its bits moved to the even places of 16 bits, and its even bits gathered in the low half.
+_SPREAD = [sum((byte >> i & 1) << 2 * i for i in range(8)) for byte in range(256)]
+_COMPACT = [sum((byte >> 2 * i & 1) << i for i in range(4)) for byte in range(256)]
+
+
+def _by_byte(v: Column, table: list[int], count: int, width: int) -> Column:
+    """The entries of a 256-entry table for the lowest ``count`` bytes of ``v``, joined at ``width`` bits each.
+
+    Spark evaluates ``v`` wherever an expression names it, so it is named once per byte. Shifting and
+    masking step by step would double the number of evaluations with every step.
+    """
+    entries = F.expr(f"array({', '.join(f'{entry}L' for entry in table)})")
+    out = None
+    for i in range(count):
+        part = entries[F.shiftright(v, 8 * i).bitwiseAND(F.lit(0xFF)).cast("int")]
+        out = part if out is None else out.bitwiseOR(F.shiftleft(part, width * i))
+    return out
 
 
 def _spread(v: Column) -> Column:
     """Move bit i of a 32-bit value to bit 2i."""
-    for shift, mask in _SPREAD:
-        v = F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
-    return v
+    return _by_byte(v, _SPREAD, 4, 16)
 
 
 def _compact(v: Column) -> Column:
     """Inverse of ``_spread``: gather the even bits of a value."""
-    v = v.bitwiseAND(F.lit(0x5555555555555555))
-    for shift, mask in _COMPACT:
-        v = F.shiftright(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
-    return v
+    return _by_byte(v, _COMPACT, 8, 4)
 
 
 def column_at_finest(lon: Column) -> Column:

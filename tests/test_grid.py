@@ -72,6 +72,15 @@ def test_points_sharing_a_cell_are_close(spark):
                 assert gc(a[0], a[1], b[0], b[1]) <= 3 * level_edge_m(k)
 
 
+def test_a_cell_reads_its_coordinates_only_a_few_times(spark):
+    """Spark computes a coordinate's place in the grid again wherever the expression names it."""
+    points = spark.createDataFrame([(-73.98, 40.75)], "lon double, lat double").where("lon < 0")
+    cells = points.select(finest_cell("lon", "lat").alias("cell"))
+    assert cells._jdf.queryExecution().optimizedPlan().expressions().mkString().count("lon#") <= 8
+    places = cells.where((cell_column(F.col("cell"), FINEST) > 0) & (cell_row(F.col("cell"), FINEST) > 0))
+    assert places.count() == 1
+
+
 def test_level_table_and_level_rule(spark):
     levels = grid_levels(spark).orderBy("res").collect()
     assert len(levels) == 16 and levels[-1]["edge_length_next"] == 0.0
