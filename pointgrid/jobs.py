@@ -122,9 +122,9 @@ class Project:
 
     def build_index_table(self) -> str:
         files, block = self._layout()
-        indexed = index_points(self.loaded_trips())
-        laid_out = clustered(indexed, F.col(f"cell_{INDEX_LEVELS - 1}"), files)
-        return self.store.write(laid_out, "trips_indexed", self.fingerprint(TRIPS) + "i", parquet_options(block))
+        # Cells are added to the sorted trips, so that they needn't be shuffled.
+        indexed = index_points(zorder_points(self.loaded_trips(), files))
+        return self.store.write(indexed, "trips_indexed", self.fingerprint(TRIPS) + "i", parquet_options(block))
 
     def index_table(self) -> DataFrame:
         path = self.store.path("trips_indexed", self.fingerprint(TRIPS) + "i") or self.build_index_table()

@@ -142,3 +142,11 @@ def test_served_rows_lie_in_their_boxes_and_equal_requests_agree(spark, data_dir
             alike[(mode, b["row_limit"] or 0, *(b[c] for c in BOX_KEY))].append(rid)
     for rids in alike.values():
         assert all(answers[r] == answers[rids[0]] for r in rids), rids
+
+
+def test_the_index_build_shuffles_no_cells(spark, sf01, monkeypatch):
+    written = []
+    monkeypatch.setattr(jobs.TableStore, "write", lambda self, df, *rest: written.append(df) or "")
+    jobs.Project(spark, sf01).build_index_table()
+    above, below = plan_text(written[0].select("cell_3")).split("Exchange", 1)
+    assert "cell_3" in above and "cell_3" not in below
