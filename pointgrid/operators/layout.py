@@ -26,8 +26,8 @@ MAX_BLOCK_BYTES = 128 * 1024 * 1024
 MIN_BLOCK_BYTES = 16 * 1024
 # A clustered table is cut into at least this many blocks, so skipping has grain.
 MIN_BLOCKS = 256
-# Target size of one output file.
-TARGET_FILE_BYTES = 1024 * 1024 * 1024
+# Target size of one output file. One task sorts the rows of a file, which take several times as much memory.
+TARGET_FILE_BYTES = 64 * 1024 * 1024
 
 
 def cell_columns(lon: str = "pickup_longitude", lat: str = "pickup_latitude") -> dict[str, Column]:

@@ -21,6 +21,8 @@ from pointgrid.operators.filters import LAT, LON
 SEARCH_LEVELS = (4, 7, 10, 13, 16, 19)
 # Added to every bound (metres), so rounding can't exclude a cell.
 SLACK_M = 0.01
+# Centres whose cells one task narrows down; each has some hundred possible cells at a level.
+CENTRES_PER_TASK = 500
 
 
 def trip_fixes(trips: DataFrame, k: int) -> DataFrame:
@@ -48,10 +50,13 @@ def nearest_trips(centres: DataFrame, trips: DataFrame, k: int = 10) -> DataFram
     if not top:
         return centres.select("x", "y", F.lit(0).alias("rank"), F.lit(0).cast("long").alias("trip_id"), F.lit(0.0).alias("distance_m")).where(F.lit(False))
     start = F.array(*[F.struct(F.lit(r["cell"]).alias("cell"), F.lit(r["n"]).alias("n")) for r in top])
-    near = within_reach(centres.select("x", "y", F.inline(start)), SEARCH_LEVELS[0], k)
+    # A centre's cells take little room in a shuffle but much in a sort, so the number of tasks follows the centres, not the bytes.
+    tasks = max(centres.sparkSession.sparkContext.defaultParallelism, math.ceil(centres.count() / CENTRES_PER_TASK))
+    near = within_reach(centres.select("x", "y", F.inline(start)).repartition(tasks, "x", "y"), SEARCH_LEVELS[0], k)
     for before, level in zip(SEARCH_LEVELS, SEARCH_LEVELS[1:]):
         finer = by_level[level].select(F.shiftright("cell", 2 * (level - before)).alias("parent"), "cell", "n")
-        near = within_reach(near.select("x", "y", F.col("cell").alias("parent")).join(finer, "parent"), level, k)
+        inner = near.select("x", "y", F.col("cell").alias("parent")).join(finer, "parent")
+        near = within_reach(inner.repartition(tasks, "x", "y"), level, k)
     found = fixes.select(F.col("x").alias("tx"), F.col("y").alias("ty"), "trip_id", at(SEARCH_LEVELS[-1]).alias("cell")).join(near, "cell")
     found = found.select("x", "y", "trip_id", great_circle_m(F.col("x"), F.col("y"), F.col("tx"), F.col("ty")).alias("distance_m"))
     rank = F.row_number().over(Window.partitionBy("x", "y").orderBy("distance_m", "trip_id"))

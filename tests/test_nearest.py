@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import Row
 
 from pointgrid import jobs
+from pointgrid.operators.layout import layout_plan
+from pointgrid.plans import nearest
 from pointgrid.plans.nearest import nearest_trips
+from planutil import plan_text
 
 SCHEMA = "trip_id long, pickup_longitude double, pickup_latitude double"
 
@@ -62,3 +65,18 @@ def test_requests_share_the_answer_of_their_centre(spark, data_dir):
 def test_no_trips_no_rows(spark):
     centres = spark.createDataFrame([(0.0, 0.0)], "x double, y double")
     assert nearest_trips(centres, spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_more_centres_are_searched_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CENTRES_PER_TASK", 1)
+    trips = spark.createDataFrame([(i, i / 10, i / 20) for i in range(50)], SCHEMA)
+    centres = spark.createDataFrame([(i / 7, i / 9) for i in range(123)], "x double, y double")
+    found = nearest_trips(centres, trips, 3)
+    assert ", 123), REPARTITION_BY_NUM" in plan_text(found)
+    assert found.count() == 3 * 123
+
+
+def test_a_larger_table_has_more_files_not_larger_sorts():
+    gigabyte = 1 << 30
+    assert layout_plan(60 * gigabyte, 12)[0] == 10 * layout_plan(6 * gigabyte, 12)[0]
+    assert 6 * gigabyte / layout_plan(6 * gigabyte, 12)[0] <= 128 << 20
