@@ -1,7 +1,10 @@
 import random
 import re
+import tracemalloc
 
-from pointgrid.llm import near_copies
+import pyarrow as pa
+
+from pointgrid.llm import near_copies, texts
 
 SCHEMA = "doc_id long, text string, root string"
 
@@ -154,3 +157,13 @@ def test_frequencies_are_exact_however_rows_are_dealt(spark):
     assert tables[0] == tables[1] == tables[2]
     expected = near_copies.ShingleWeights._factor(near_copies.np.array([s for s in shares if s >= near_copies.COMMON_SHARE]))
     assert set(expected.round(9)) <= set(near_copies.np.round(tables[0][1], 9))
+
+
+def test_shingles_of_many_texts_take_little_memory_at_once():
+    column = pa.array([" ".join(f"w{i * j % 9973}" for j in range(400)) for i in range(1, 2000)])
+    tracemalloc.start()
+    for chunk in texts.chunks(column):
+        near_copies.shingles(chunk)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
