@@ -6,6 +6,7 @@ from pointgrid.operators.layout import answer_options, index_points
 from pointgrid.plans import requests as rq
 from pointgrid.sources.schemas import REQUESTS_SCHEMA
 from pointgrid.sources.store import TableStore, input_bytes
+from pointgrid.streaming import trips as st
 
 BOX = "POLYGON ((-74.1 40.6,-74.1 40.8,-73.9 40.8,-73.9 40.6,-74.1 40.6))"
 
@@ -56,3 +57,13 @@ def test_stored_answers_take_little_room_for_repeated_requests(spark, tmp_path):
     path = store.write(_pairs(spark), "answers", options=answer_options())
     assert input_bytes(spark, path) < plain / 5
     assert spark.read.parquet(path).distinct().count() == 1_000_000
+
+
+def test_streamed_answers_take_little_room_for_repeated_requests(spark, tmp_path):
+    plain = input_bytes(spark, TableStore(spark, str(tmp_path)).write(_pairs(spark), "plain"))
+    spark.range(1).write.parquet(f"{tmp_path}/feed")
+    feed = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/feed")
+    sink = f"{tmp_path}/sink"
+    st.stream_serve_requests(feed, lambda batch: _pairs(spark), sink, f"{tmp_path}/progress").awaitTermination()
+    assert input_bytes(spark, sink) < plain / 5
+    assert st.read_batches(spark, sink).distinct().count() == 1_000_000
